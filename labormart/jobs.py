@@ -446,3 +446,23 @@ def append_statistics(spark: SparkSession, base: str, cutoff: int = 20240101) ->
     batch = FR.append_batch(existing, facts.where(F.col("date_id") >= cutoff))
     batch.write.mode("append").parquet(out)
     return spark.read.parquet(out)
+
+
+def merge_revised_slices(spark: SparkSession, base: str) -> DataFrame:
+    """Load the first landings, then merge every landing into the per-file
+    fact; the result reflects each file's latest landing."""
+    from labormart.plans import merge as M
+    rows = _t(spark, base).qcew_area_rows
+    path = fresh_output_dir(spark, "sector_fact_by_file")
+    M.merge_landings(spark, E.first_landings(rows), path)
+    M.merge_landings(spark, rows, path)
+    return M.read_merged(spark, path)
+
+
+def export_fact_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write the sector fact as a headed CSV folder and read it back as text."""
+    from labormart.sources.sinks import export_csv, read_csv_text
+    fact = statewide_fact(spark, base)
+    out = fresh_output_dir(spark, "fact_csv")
+    export_csv(fact, out)
+    return read_csv_text(spark, out, E.FACT_COLUMNS)
