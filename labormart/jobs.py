@@ -466,3 +466,36 @@ def export_fact_csv(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_output_dir(spark, "fact_csv")
     export_csv(fact, out)
     return read_csv_text(spark, out, E.FACT_COLUMNS)
+
+
+def county_similarity_neighbors(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.county_paths import similarity_neighbors
+    return similarity_neighbors(county_monthly_panel(spark, base))
+
+
+def county_trend_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.county_paths import trend_clusters
+    return trend_clusters(county_monthly_panel(spark, base))
+
+
+def forecast_county_rate(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.county_paths import forecast_rates
+    return forecast_rates(county_monthly_panel(spark, base))
+
+
+def employment_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.employment_models import anomaly_flags, employment_series
+    rows = _t(spark, base).qcew_area_rows
+    series = employment_series(E.industry_employment_fact(rows)[0],
+                               E.county_industry_employment_fact(rows)[0])
+    return anomaly_flags(series)
+
+
+def sector_employment_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.employment_models import sector_forecast
+    return sector_forecast(statewide_fact(spark, base))
+
+
+def impute_suppressed_levels(spark: SparkSession, base: str) -> DataFrame:
+    from labormart.plans.employment_models import impute_suppressed
+    return impute_suppressed(_t(spark, base).qcew_area_rows)
