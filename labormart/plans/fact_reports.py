@@ -122,3 +122,59 @@ def append_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return (numbered.withColumn("_one", F.lit(1))
             .join(F.broadcast(offset.withColumn("_one", F.lit(1))), "_one")
             .select((F.col("record_id") + F.col("_max")).alias("record_id"), *FACT_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the
+# reports above return; the tests compare the Spark plans with it.
+INDUSTRY_PERFORMANCE_SQL = """
+WITH active AS (SELECT DISTINCT * FROM industry_staging WHERE is_active)
+SELECT a.industry_sector, a.industry_name, a.seasonal_factor, a.automation_risk,
+       a.avg_wage_level,
+       AVG(f.unemployment_rate) AS avg_unemployment_rate,
+       CAST(SUM(f.labor_force) AS BIGINT) AS total_labor_force
+FROM active a LEFT JOIN labor_statistics f ON f.industry_id = a.industry_id
+GROUP BY ALL
+ORDER BY avg_unemployment_rate DESC NULLS LAST
+"""
+
+YEARLY_TREND_SQL = """
+SELECT CAST(date_id // 10000 AS INTEGER) AS year,
+       AVG(unemployment_rate) AS avg_unemployment_rate,
+       COUNT(*) AS record_count
+FROM labor_statistics GROUP BY 1 ORDER BY 1
+"""
+
+FACT_PROFILE_SQL = """
+SELECT COUNT(*) AS total_records, MIN(unemployment_rate) AS min_rate,
+       MAX(unemployment_rate) AS max_rate, AVG(unemployment_rate) AS avg_rate,
+       COUNT(DISTINCT geography_id) AS unique_geographies,
+       COUNT(DISTINCT demographic_id) AS unique_demographics,
+       COUNT(DISTINCT industry_id) AS unique_industries,
+       TRY_STRPTIME(CAST(MIN(date_id) AS VARCHAR), '%Y%m%d')::DATE AS earliest_date,
+       TRY_STRPTIME(CAST(MAX(date_id) AS VARCHAR), '%Y%m%d')::DATE AS latest_date
+FROM labor_statistics
+"""
+
+INDUSTRY_PROFILE_SQL = """
+SELECT COUNT(*) AS total_records, COUNT(DISTINCT industry_sector) AS unique_sectors,
+       COUNT(DISTINCT industry_group) AS unique_groups,
+       COUNT(DISTINCT naics_code) AS unique_naics_codes
+FROM industry_staging WHERE is_active
+"""
+
+FIRST_FACTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_id NULLS FIRST, geography_id NULLS FIRST,
+         demographic_id NULLS FIRST, industry_id NULLS FIRST, labor_force NULLS FIRST,
+         employed NULLS FIRST, unemployed NULLS FIRST, unemployment_rate NULLS FIRST,
+         participation_rate NULLS FIRST) AS INTEGER) AS position, *
+FROM labor_statistics
+ORDER BY position LIMIT 10
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'unemployment_statistics' AS table_name, COUNT(*) AS record_count FROM labor_statistics
+UNION ALL SELECT 'dim_geography', COUNT(*) FROM geo_staging
+UNION ALL SELECT 'dim_demographics', COUNT(*) FROM demo_staging
+UNION ALL SELECT 'dim_industry', COUNT(*) FROM industry_staging
+UNION ALL SELECT 'dim_date', COUNT(*) FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
+"""
