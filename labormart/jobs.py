@@ -468,6 +468,19 @@ def export_fact_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_csv_text(spark, out, E.FACT_COLUMNS)
 
 
+def export_county_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write the county fact and the county dimension as headed CSV folders
+    (overwriting) for spreadsheet and BI users, and read the fact back as
+    text."""
+    from labormart.sources.sinks import export_csv, read_csv_text
+    series, area, measure, data, gaz = _laus(spark, base)
+    fact = U.county_unemployment_fact(series, area, measure, data, gaz)
+    out = fresh_output_dir(spark, "county_csv")
+    export_csv(fact, f"{out}/county_fact")
+    export_csv(U.county_dimension(gaz), f"{out}/county_dimension")
+    return read_csv_text(spark, f"{out}/county_fact", fact.columns)
+
+
 def county_similarity_neighbors(spark: SparkSession, base: str) -> DataFrame:
     from labormart.plans.county_paths import similarity_neighbors
     return similarity_neighbors(county_monthly_panel(spark, base))

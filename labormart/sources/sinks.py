@@ -16,6 +16,9 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV folder back as text columns (empty fields as NULL)."""
+    """Read a headed CSV folder back as text columns (empty fields as NULL;
+    doubled quotes inside quoted fields, as :func:`export_csv` writes them,
+    read as one quote)."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return (spark.read.option("header", True).option("escape", '"').schema(schema)
+            .csv(path))
