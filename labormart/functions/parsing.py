@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space, Unicode-aware (tabs and no-break spaces too).
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space trimmed from the edges of landed text: the Unicode White_Space
+# code points (tabs, line breaks, no-break and typographic spaces) and the
+# four separator controls U+001C..U+001F.
+WHITE_SPACE = "".join(map(chr, [
+    0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x001C, 0x001D, 0x001E, 0x001F, 0x0020,
+    0x0085, 0x00A0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006,
+    0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 # A plain number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -23,8 +28,11 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Trim leading and trailing white space of any kind (NULL stays NULL)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim leading and trailing white space of any kind (NULL stays NULL).
+
+    ``btrim`` over a fixed character set is a plain scan in generated code,
+    far cheaper per row than a regular expression."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -50,10 +58,15 @@ def is_fractional(c) -> Column:
     return F.coalesce(value != F.floor(value), F.lit(False))
 
 
+def whole_of(value) -> Column:
+    """A parsed decimal as ``bigint`` when it is integral, else NULL."""
+    value = _col(value)
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
 def whole_number(c) -> Column:
     """The text as ``bigint`` when it is an integral number, else NULL."""
-    value = number(c)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    return whole_of(number(c))
 
 
 def real_number(c) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from labormart.functions.codes import (KEPT_SECTORS, PART_OWNERSHIPS, bad_hyphenated_sector,
                                        is_kept_sector, sector_code)
-from labormart.functions.parsing import is_fractional, is_number_text, strip, whole_number
+from labormart.functions.parsing import is_number_text, number, strip, whole_number, whole_of
 from labormart.functions.states import STATE_CODES
 from labormart.operators.dedup import keep_first
 
@@ -107,18 +107,25 @@ def select_slices(rows: DataFrame, kind: str = "state",
 
 # ------------------------------------------------------------------ parsing
 def parse_rows(rows: DataFrame, level: int) -> DataFrame:
-    """Parsed columns and per-row rule flags used by the sector rules."""
+    """Parsed columns and per-row rule flags used by the sector rules.
+
+    Each numeric text is parsed to a decimal once; the whole-number value and
+    the fractional flag are both read off that decimal."""
+    decimals = rows.select(
+        "slice_file", "line_no", "landed_at", "state_code", "file_year", "file_quarter",
+        "file_area", "industry_code",
+        *[number(c).alias(f"_d_{c}") for c in _NUMERIC_COLUMNS])
     frac = F.lit(False)
     for c in _NUMERIC_COLUMNS:
-        frac = frac | is_fractional(c)
-    parsed = rows.select(
+        frac = frac | F.coalesce(F.col(f"_d_{c}") != F.floor(f"_d_{c}"), F.lit(False))
+    parsed = decimals.select(
         "slice_file", "line_no", "landed_at", "state_code", "file_year", "file_quarter",
         "file_area",
-        whole_number("own_code").alias("own"),
-        whole_number("agglvl_code").alias("level"),
-        whole_number("year").alias("row_year"),
-        whole_number("qtr").alias("row_qtr"),
-        *[whole_number(c).alias(f"m{i + 1}") for i, c in enumerate(MONTH_COLUMNS)],
+        whole_of("_d_own_code").alias("own"),
+        whole_of("_d_agglvl_code").alias("level"),
+        whole_of("_d_year").alias("row_year"),
+        whole_of("_d_qtr").alias("row_qtr"),
+        *[whole_of(f"_d_{c}").alias(f"m{i + 1}") for i, c in enumerate(MONTH_COLUMNS)],
         sector_code("industry_code").alias("naics_code"),
         bad_hyphenated_sector("industry_code").alias("_hyphen_bad"),
         frac.alias("fractional"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from labormart.functions.codes import classify_measure, county_geoid, sector_code
-from labormart.functions.parsing import whole_number
+from labormart.functions.parsing import strip, whole_number
 from labormart.plans.employment import month_end_key
 
 
@@ -22,6 +22,11 @@ def test_whole_number_parsing(spark):
     assert got == [12, 1000, None, None, 7, None, None]
 
 
+def test_strip_unicode_white_space(spark):
+    texts = ["\t 12 \n", "\u00a0AL\u3000", "\u2003a b\u2029", "\x1fx\x1c", " ", None, "\u200bz"]
+    assert _one_col(spark, texts, strip) == ["12", "AL", "a b", "x", "", None, "\u200bz"]
+
+
 def test_measure_rules(spark):
     texts = ["Unemployment Rate", "unemployment", "labor force participation rate",
              "employment-population ratio", "employment rate", "  LABOR FORCE  "]
