@@ -54,7 +54,11 @@ def merge_landings(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
         F.lit(None).cast("bigint").alias("file_order"), F.lit(None).cast("int").alias("date_id"),
         F.lit(None).cast("string").alias("state_code"), F.lit(None).cast("int").alias("naics_code"),
         F.lit(None).cast("bigint").alias("employment_count"), "landed_at", "slice_file")
-    (fact_rows.unionByName(markers).write.mode("overwrite")
+    # Group each file's rows into few writers so the table gets a few Parquet
+    # files per partition rather than one per task and partition.  The
+    # rebalance hint lets adaptive execution split a file that holds far
+    # more rows than the others across several tasks.
+    (fact_rows.unionByName(markers).hint("rebalance", "slice_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("slice_file").parquet(path))
     return judged
 
