@@ -45,7 +45,8 @@ def daily_report(landings: DataFrame) -> DataFrame:
     per = per.join(prior_q, "landed_at")
     is_first = F.col("landed_at") == F.col("_first")
     late = is_first & (F.col("_q") <= F.col("_prior_q") - 2)
-    day = F.to_date("landed_at")
+    # UTC calendar day from epoch seconds, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
     return per.groupBy(day.alias("landing_day")).agg(
         F.count("*").alias("landings"), F.sum("rows").alias("rows"),
         F.count_if(~is_first).alias("revisions"),
