@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labormart.llm import jaccard_join
+from labormart.llm import jaccard_join, quality_rules, secret_scan
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -14,3 +14,13 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return jaccard_join.near_duplicate_groups(_table(spark, base, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality_rules.judge(_table(spark, base, "documents"))
+
+
+def secret_ownership(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials of every document, live-looking ones apart from copied examples."""
+    return secret_scan.scan(_table(spark, base, "documents"))
