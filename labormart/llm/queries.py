@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labormart.llm import jaccard_join, quality_rules, secret_scan
+from labormart.llm import jaccard_join, personal_data, quality_rules, secret_scan, sharding, url_rules, warc_zip
+from labormart.llm.storage import stored
+from labormart.session import fresh_output_dir
+
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -24,3 +29,28 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def secret_ownership(spark: SparkSession, base: str) -> DataFrame:
     """Credentials of every document, live-looking ones apart from copied examples."""
     return secret_scan.scan(_table(spark, base, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, base, "pages"), rules)
+
+
+def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in 16 shards of near equal bytes."""
+    placed = sharding.assign_shards(_table(spark, base, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document, plain or disguised, by source span."""
+    return personal_data.scan(_table(spark, base, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write every page to packaged web archives and read their records back."""
+    folder = fresh_output_dir(spark, "web-archives")
+    packages = stored(warc_zip.write_packages(_table(spark, base, "pages"), folder), "web-archive-paths")
+    return warc_zip.read_packages(packages.repartition(packages.count() or 1, "path"), folder)
