@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labormart.llm import jaccard_join, personal_data, quality_rules, secret_scan, sharding, url_rules, warc_zip
+from labormart.llm import decontamination, jaccard_join, katz_model, personal_data, quality_rules, secret_scan, segment_sampling, sharding, url_rules, warc_zip
 from labormart.llm.storage import stored
 from labormart.session import fresh_output_dir
 
@@ -54,3 +56,20 @@ def archive_round_trip(spark: SparkSession, base: str) -> DataFrame:
     folder = fresh_output_dir(spark, "web-archives")
     packages = stored(warc_zip.write_packages(_table(spark, base, "pages"), folder), "web-archive-paths")
     return warc_zip.read_packages(packages.repartition(packages.count() or 1, "path"), folder)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold benchmark items, with alignment scores."""
+    return decontamination.find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document; one in seven is held out of training."""
+    docs = _table(spark, base, "documents")
+    return katz_model.score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2))
+
+
+def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """Two distinct segmentations of every document.  The vocabulary is read from
+    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
+    return segment_sampling.sample_segmentations(_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
