@@ -205,3 +205,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     linkable = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("class_key"))
     return (rows.withColumn("class_key", linkable).join(members, "class_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id")))
+
+
+def keep_one(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that with the smallest
+    ``doc_id``.  Rows without ``doc_id`` belong to no group and stay."""
+    groups = near_duplicate_groups(docs, **options)
+    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
+    repeated = Window.partitionBy("doc_id").orderBy("doc_id")
+    one = (docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1"))
+    return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))

@@ -107,7 +107,7 @@ class Lattice:
     def _weigh(self, nodes: int, source, length, piece, weights) -> None:
         """Probability of each edge among those of its node, from the ends backwards."""
         left = self.end[source] - source
-        order = np.lexsort((source, left))
+        order = np.argsort(left * nodes + source)
         source, length, piece, left = source[order], length[order], piece[order], left[order]
         total = np.zeros(nodes)
         score = weights[piece]
@@ -118,22 +118,24 @@ class Lattice:
             most = np.maximum.reduceat(score[low:high], own)
             spread = np.repeat(most, np.diff(np.append(own, high - low)))
             total[source[low:high][own]] = most + np.log(np.add.reduceat(np.exp(score[low:high] - spread), own))
-        order = np.argsort(source, kind="stable")
-        source, self.target, self.piece = source[order], (source + length)[order], piece[order]
-        self.log_p = np.minimum(score[order] - total[source], 0)
+        log_p = np.minimum(score - total[source], 0)
+        order = np.argsort(source - 0.999 * np.exp(log_p))  # by node, likely edges first
+        source, self.target, self.piece, self.log_p = source[order], (source + length)[order], piece[order], log_p[order]
         self.first = np.searchsorted(source, np.arange(nodes + 1))
         summed = np.cumsum(np.exp(self.log_p))
-        before = np.concatenate([[0], summed])[self.first[source]]
-        self.upto = source + np.minimum(summed - before, 1)
-        last = self.first[1:][np.diff(self.first) > 0] - 1
-        self.upto[last] = source[last] + 1
+        self.upto = summed - np.concatenate([[0], summed])[self.first[source]]
+        self.upto[self.first[1:][np.diff(self.first) > 0] - 1] = 2  # the last edge takes what rounding leaves
 
     def draw(self, chunk: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A random path for each chunk: log probabilities, numbers of edges, and all edges in order."""
         at, who, log_p = self.start[chunk], np.arange(len(chunk)), np.zeros(len(chunk))
         count, steps = np.zeros(len(chunk), np.int64), []
         while len(who):
-            edge = np.searchsorted(self.upto, at + uniform(seed[who], len(steps)), "right")
+            edge, level = self.first[at], uniform(seed[who], len(steps))
+            over = np.flatnonzero(self.upto[edge] <= level)
+            while len(over):
+                edge[over] += 1
+                over = over[self.upto[edge[over]] <= level[over]]
             log_p[who] += self.log_p[edge]
             count[who] += 1
             steps.append((who, edge))
@@ -146,27 +148,35 @@ class Lattice:
             edges[begin[who] + k] = edge
         return log_p, count, edges
 
-    def draw_other(self, chunk: int, taken: list[tuple[int, ...]], seed: np.ndarray) -> tuple[int, ...]:
+    def draw_other(self, chunk: int, taken: list[tuple[int, ...]], levels: np.ndarray) -> tuple[int, ...]:
         """A random path of one chunk that isn't among those taken."""
-        node, path, reached = int(self.start[chunk]), (), 1.0
-        while node < self.end[node]:
-            edges = np.arange(self.first[node], self.first[node + 1])
-            mass = reached * np.exp(self.log_p[edges])
+        node, end, path, reached = int(self.start[chunk]), int(self.end[self.start[chunk]]), (), 1.0
+        mass_of = [(other, float(np.exp(self.log_p[list(other)].sum()))) for other in taken]
+        while node < end:
+            low, high = int(self.first[node]), int(self.first[node + 1])
+            mass = [reached * p for p in np.exp(self.log_p[low:high]).tolist()]
             left = mass.copy()
-            for other in taken:
-                if other[:len(path)] == path and len(other) > len(path):
-                    left[other[len(path)] - edges[0]] -= np.exp(self.log_p[list(other)].sum())
-            left = np.where(left > 1e-13 * mass, left, 0)
-            pick = int(np.searchsorted(np.cumsum(left), uniform(seed, len(path))[0] * left.sum(), "right"))
-            pick = min(pick, int(np.flatnonzero(left)[-1])) if left.any() else int(np.argmax(mass))
-            path += (int(edges[pick]),)
-            reached, node = mass[pick], int(self.target[edges[pick]])
+            for other, p in mass_of:
+                if len(other) > len(path) and other[:len(path)] == path:
+                    left[other[len(path)] - low] -= p
+            left = [x if x > 1e-13 * m else 0.0 for x, m in zip(left, mass)]
+            level, pick = levels[len(path) % len(levels)] * sum(left), len(left) - 1
+            for k, x in enumerate(left):
+                if x > 0:
+                    pick, level = k, level - x
+                    if level < 0:
+                        break
+            path += (low + pick,)
+            reached, node = mass[pick], int(self.target[low + pick])
         return path
 
 
 def uniform(seed: np.ndarray, step: int) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on the seeds and the step only."""
-    return ((mix(seed + np.uint64(step + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
+    """Numbers between 0 and 1 that depend on the (well mixed) seeds and the step only."""
+    return (((seed ^ (seed >> np.uint64(29))) * _STEP[step % len(_STEP)] + _STEP[step // len(_STEP)] >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
+
+
+_STEP = np.random.default_rng(13).integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
 
 
 def _below(top: float, log_mass: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -175,44 +185,92 @@ def _below(top: float, log_mass: np.ndarray, seed: np.ndarray) -> np.ndarray:
         return -np.logaddexp(-top, np.log(-np.log(uniform(seed, 0))) - log_mass)
 
 
-class Sample:
-    """One segmentation of a text, and the regions that branch off from it."""
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``begin``, ``begin + 1``, ... of every range, one range after the other."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + count, count)
+
 
-    def __init__(self, paths: list, log_p: np.ndarray, top: float, branch: int, seed: np.ndarray):
-        self.paths, self.log_p, self.top = paths, log_p, top
-        self.taken = {}
-        self.before = np.concatenate([[0], np.cumsum(log_p)])
+class Draw:
+    """One sample of each of some texts: where each chunk's path is kept, and bounds of
+    the perturbed scores in the regions that branch off at each chunk."""
+
+    def __init__(self, texts: np.ndarray, size: np.ndarray, paths: np.ndarray, log_p: np.ndarray, top: np.ndarray, branch: np.ndarray, seed: np.ndarray):
+        self.texts, self.size, self.paths, self.top = texts, size, paths, top
+        self.ends = np.concatenate([[0], np.cumsum(size)])
+        summed = np.concatenate([[0], np.cumsum(log_p)])
+        self.log_prob = np.add.reduceat(log_p, self.ends[:-1])
+        self.before = summed[:-1] - np.repeat(summed[self.ends[:-1]], size)
         with np.errstate(divide="ignore"):
-            self.bound = _below(top, self.before[:-1] + np.log(-np.expm1(log_p)), seed)
-        self.bound[:branch] = -np.inf  # these belong to the sample it came from
-
-
-def sample_text(lattice: Lattice, chunks: np.ndarray, first: tuple[np.ndarray, np.ndarray, np.ndarray], k: int,
-                key: np.uint64) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` distinct segmentations: edges, log probability, and the probability of
-    being in the sample given the threshold that the best one left out sets."""
-    places = np.arange(len(chunks), dtype=np.uint64)
-    seeds = lambda n: mix(key + np.uint64(n)) + places * np.uint64(0xD1342543DE82EF95)
-    log_p, count, edges = first
-    root = float(-np.log(-np.log(uniform(np.array([key]), 7)[0])))
-    samples = [Sample(np.split(edges, np.cumsum(count)[:-1]) if k > 1 else [edges], log_p, root, 0, seeds(1))]
+            self.bound = _below(np.repeat(top, size), self.before + np.log(-np.expm1(log_p)), seed)
+        place = np.arange(len(paths)) - np.repeat(self.ends[:-1], size)
+        self.bound[place < np.repeat(branch, size)] = -np.inf  # these belong to the sample it came from
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """The largest bound of each text, and where it is."""
+        most = np.maximum.reduceat(self.bound, self.ends[:-1])
+        there = np.flatnonzero(self.bound == np.repeat(most, self.size))
+        return most, there[np.searchsorted(there, self.ends[:-1])]
+
+
+def sample_paths(lattice: Lattice, chunks: np.ndarray, size: np.ndarray, keys: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Up to ``k`` distinct segmentations of texts of at least one chunk each.
+
+    Yields, for each round: the texts that have another one, its edges and their number
+    for each text, its log probability, and the probability of being in the sample given
+    the threshold that the best one left out sets."""
+    begins = np.cumsum(size) - size
+    place = (np.arange(len(chunks)) - np.repeat(begins, size)).astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
+    seeds = lambda n: mix(np.repeat(mix(keys + np.uint64(n)), size) + place)
+    log_p, count, edges = lattice.draw(chunks, seeds(1))
+    begin, texts = np.cumsum(count) - count, np.arange(len(size))
+    draws = [Draw(texts, size, np.arange(len(chunks)), log_p, -np.log(-np.log(uniform(mix(keys), 0))), 0 * size, seeds(2))]
+    taken: dict[tuple[int, int], list[tuple[int, ...]]] = {}
     while True:
-        best = max(samples, key=lambda s: s.bound.max(initial=-np.inf))
-        at = int(best.bound.argmax()) if len(best.bound) else 0
-        top = float(best.bound[at]) if len(best.bound) else -np.inf
-        if len(samples) == k or top == -np.inf:
+        top, source, at = np.full(len(size), -np.inf), np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+        for n, draw in enumerate(draws):
+            most, where = draw.best()
+            better = most > top[draw.texts]
+            rows = draw.texts[better]
+            top[rows], source[rows], at[rows] = most[better], n, where[better]
+        rows = np.flatnonzero(top > -np.inf)
+        if len(draws) == k or not len(rows):
             break
-        own = seeds(2 * len(samples))
-        taken = best.taken.setdefault(at, [tuple(best.paths[at].tolist())])
-        path = lattice.draw_other(int(chunks[at]), taken, own[at:at + 1])
-        taken.append(path)
-        left = 1 - sum(np.exp(lattice.log_p[list(p)].sum()) for p in taken)
-        best.bound[at] = _below(top, np.array([best.before[at] + np.log(left)]), own[at:at + 1] + np.uint64(5))[0] if left > 1e-12 else -np.inf
-        tail_p, tail_count, tail = lattice.draw(chunks[at + 1:], own[at + 1:])
-        tail_paths = np.split(tail, np.cumsum(tail_count)[:-1]) if len(tail_count) else []
-        samples.append(Sample([*best.paths[:at], np.array(path), *tail_paths],
-                              np.concatenate([best.log_p[:at], [lattice.log_p[list(path)].sum()], tail_p]), top, at + 1, seeds(2 * len(samples) + 1)))
-    return [(np.concatenate(s.paths), s.before[-1], float(-np.expm1(-np.exp(min(s.before[-1] - top, 700))))) for s in samples]
+        own, fresh = seeds(2 * len(draws) + 1), seeds(2 * len(draws) + 2)
+        owner = [draws[n] for n in source[rows]]
+        local = np.array([np.searchsorted(d.texts, t) for d, t in zip(owner, rows)])
+        depth = at[rows] - np.array([d.ends[x] for d, x in zip(owner, local)])
+        new = []
+        levels = np.stack([uniform(own[begins[rows] + depth], step) for step in range(16)], axis=1)
+        here = begins[rows] + depth
+        for n, draw, where, chunk, level, again in zip(source[rows].tolist(), owner, at[rows].tolist(), chunks[here].tolist(), levels, mix(own[here])):
+            slot = draw.paths[where]
+            gone = taken.setdefault((n, where), [tuple(edges[begin[slot]:begin[slot] + count[slot]].tolist())])
+            gone.append(lattice.draw_other(chunk, gone, level))
+            new.append(gone[-1])
+            left = 1 - sum(float(np.exp(lattice.log_p[list(p)].sum())) for p in gone)
+            draw.bound[where] = _below(draw.bound[where], draw.before[where] + np.log(left), again[None])[0] if left > 1e-12 else -np.inf
+        rest = _ranges(begins[rows] + depth + 1, size[rows] - depth - 1)
+        tail_p, tail_count, tail = lattice.draw(chunks[rest], own[rest])
+        first, lengths = len(count), np.array(list(map(len, new)))
+        new_edges = np.concatenate([np.array(p) for p in new])
+        begin = np.concatenate([begin, len(edges) + np.cumsum(lengths) - lengths, len(edges) + len(new_edges) + np.cumsum(tail_count) - tail_count])
+        count, edges = np.concatenate([count, lengths, tail_count]), np.concatenate([edges, new_edges, tail])
+        log_p = np.concatenate([log_p, np.add.reduceat(lattice.log_p[new_edges], np.cumsum(lengths) - lengths), tail_p])
+        # each text's paths: those before the branch, the new one, and fresh ones after it
+        kept = np.concatenate([d.paths for d in draws])
+        offset = np.cumsum([0, *(len(d.paths) for d in draws)])[source[rows]]
+        ends = np.cumsum(size[rows]) - size[rows]
+        paths = np.empty(int(size[rows].sum()), np.int64)
+        paths[_ranges(ends, depth)] = kept[_ranges(offset + at[rows] - depth, depth)]
+        paths[ends + depth] = first + np.arange(len(rows))
+        paths[_ranges(ends + depth + 1, size[rows] - depth - 1)] = first + len(rows) + np.arange(len(rest))
+        draws.append(Draw(rows, size[rows], paths, log_p[paths], top[rows], depth + 1, fresh[_ranges(begins[rows], size[rows])]))
+    for draw in draws:
+        with np.errstate(over="ignore"):
+            inclusion = -np.expm1(-np.exp(draw.log_prob - top[draw.texts]))
+        yield (draw.texts, edges[_ranges(begin[draw.paths], count[draw.paths])], np.add.reduceat(count[draw.paths], draw.ends[:-1]),
+               draw.log_prob, inclusion)
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0) -> DataFrame:
@@ -231,31 +289,31 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
         trie, table = Trie(pieces, weights), np.array(pieces, object)
         for part in (p for batch in batches for p in text_slices(batch, limit=4 << 20)):
             texts = [(b" " + t.encode()) if t else b"" for t in part.column("text").to_pylist()]
-            ids: dict[bytes, int] = {}
-            split = [np.array([ids.setdefault(c, len(ids)) for c in CHUNK.findall(t)], np.int64) for t in texts]
-            ends = np.cumsum([0, *map(len, split)])
-            lattice = Lattice(list(ids), trie) if ids else None
-            keys = mix(part.column("doc_id").fill_null(-1).to_numpy().astype(np.int64).view(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15))
-            if lattice:
-                place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
-                log_p, count, edges = lattice.draw(np.concatenate(split), np.repeat(keys, np.diff(ends)) + place.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
-                edge_ends = np.concatenate([[0], np.cumsum(count)])
-            rows = []
-            for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
-                low, high = ends[i], ends[i + 1]
-                if low == high:
-                    rows.append((doc_id, 0, np.empty(0, np.int32), 0.0, 1.0, True))
-                    continue
-                first = log_p[low:high], count[low:high], edges[edge_ends[low]:edge_ends[high]]
-                for n, (path, score, inclusion) in enumerate(sample_text(lattice, split[i], first, k, keys[i])):
-                    found = lattice.piece[path]
-                    rows.append((doc_id, n, found.astype(np.int32), score, inclusion, b"".join(table[found]) == texts[i]))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], names=["doc_id", "sample", "pieces", "log_prob", "inclusion", "exact"])
+            found = [CHUNK.findall(t) for t in texts]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            empty, filled = np.flatnonzero(size == 0), np.flatnonzero(size)
+            ids = part.column("doc_id")
+            if len(empty):
+                yield _rows(ids.take(pa.array(empty)), 0, np.empty(0, np.int32), 0 * empty, 0.0 * empty, 0.0 * empty + 1, empty == empty)
+            if not len(filled):
+                continue
+            every = [c for chunks in found for c in chunks]
+            number = {c: i for i, c in enumerate(dict.fromkeys(every))}
+            chunks = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
+            keys = mix(ids.take(pa.array(filled)).fill_null(-1).to_numpy().view(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))
+            lattice = Lattice(list(number), trie)
+            for n, (rows, edges, count, log_prob, inclusion) in enumerate(sample_paths(lattice, chunks, size[filled], keys, k)):
+                spelled, ends = lattice.piece[edges], np.concatenate([[0], np.cumsum(count)])
+                exact = [b"".join(table[spelled[a:b]]) == texts[i] for i, a, b in zip(filled[rows], ends, ends[1:])]
+                yield _rows(ids.take(pa.array(filled[rows])), n, spelled.astype(np.int32), count, log_prob, inclusion, np.array(exact))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)
 
 
-TYPES = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_()]
+def _rows(doc_ids: pa.Array, n: int, pieces: np.ndarray, count: np.ndarray, log_prob: np.ndarray, inclusion: np.ndarray, exact: np.ndarray) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+    return pa.record_batch({"doc_id": doc_ids, "sample": np.full(len(doc_ids), n, np.int32), "pieces": pa.ListArray.from_arrays(ends, pieces),
+                            "log_prob": log_prob, "inclusion": inclusion, "exact": exact})
 
 
 def decode(segmented: DataFrame, model_file: str) -> DataFrame:
