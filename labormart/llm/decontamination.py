@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labormart.llm.storage import stored
+from labormart.llm.storage import small, stored
 from labormart.llm.words import text_slices, word_hashes, word_runs
 
 SEED_WORDS = 3
@@ -42,9 +42,9 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _seed_filter(items: DataFrame) -> np.ndarray:
     """A table of 2^24 bits, whatever the number of items, with those of all seeds set."""
     bits = F.transform("seeds", lambda seed: F.shiftrightunsigned(seed, 64 - FILTER_BITS))
-    used = items.select(F.explode(bits).alias("bit")).distinct().toPandas()["bit"]
+    used = items.select(F.explode(bits).alias("bit")).distinct().toArrow()["bit"]
     table = np.zeros(1 << FILTER_BITS, bool)
-    table[used.to_numpy(np.int64)] = True
+    table[used.to_numpy()] = True
     return table
 
 
@@ -135,4 +135,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_share: float = 0.5, m
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item.  Rows without
     ``doc_id`` can't be told apart and stay."""
-    return docs.join(find_leaks(docs, benchmark, **options).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(find_leaks(docs, benchmark, **options).select("doc_id").distinct(), "leaking-documents")
+    return docs.join(small(leaks), "doc_id", "left_anti").select(*docs.columns)

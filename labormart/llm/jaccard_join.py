@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labormart.llm.components import connected_components
-from labormart.llm.storage import stored
+from labormart.llm.storage import small, stored
 from labormart.llm.words import mix, shingle_sets, text_slices
 
 BITMAP_WORDS = 16
+#: Width of the bitmaps in the tiles, which are repeated for every shared shingle.
+TILE_WORDS = 4
+#: Sets of more shingles than this also have a bitmap of 16 times the width.
+LONG = 1500
 
 
 def _class_key(shingles: np.ndarray) -> int:
@@ -39,9 +44,9 @@ def _class_key(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """Parity of the number of shingles that fall on each bit."""
-    counts = np.bincount((shingles >> np.uint64(7)) % np.uint64(64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+    counts = np.bincount(((shingles >> np.uint64(7)) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -52,7 +57,7 @@ def _sets_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa
 
 
 def _measure(docs: DataFrame, width: int) -> DataFrame:
-    """One row ``(doc_id, n_shingles, class_key)`` per text, and rows
+    """One row ``(doc_id, n_shingles, class_key, bits, wide)`` per text, and rows
     ``(shingle, seen)`` for shingles that several texts of a slice have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets_of(batches, width):
@@ -65,10 +70,15 @@ def _measure(docs: DataFrame, width: int) -> DataFrame:
                 "doc_id": pa.concat_arrays([part.column("doc_id"), none]),
                 "n_shingles": pa.concat_arrays([pa.array(map(len, sets), pa.int64()), none]),
                 "class_key": pa.concat_arrays([pa.array(keys, pa.int64()), none]),
+                "bits": pa.array([*map(_bitmap, sets), *[None] * len(none)], BITS),
+                "wide": pa.array([*(_bitmap(s, 16 * BITMAP_WORDS) if len(s) > LONG else None for s in sets), *[None] * len(none)], BITS),
                 "shingle": pa.concat_arrays([rows, pa.array(shingles[often].view(np.int64))]),
                 "seen": pa.concat_arrays([rows, pa.array(seen[often])]),
             })
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, class_key long, shingle long, seen long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, class_key long, bits array<long>, wide array<long>, shingle long, seen long")
+
+
+BITS = pa.list_(pa.int64())
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -97,31 +107,25 @@ def _prefixes(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
 
 
 def _class_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, class_key, n, bits, shingles)`` for texts that stand for a class."""
+    """``(class_key, shingles)`` of texts that stand for a class; a row whose text
+    has another key only shares the id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets_of(batches, width):
-            right = [i for i, (s, k) in enumerate(zip(sets, part.column("class_key").to_pylist())) if _class_key(s) == k]
-            sets = [sets[i] for i in right]
-            if sets:
-                rows = part.take(pa.array(right))
-                yield pa.record_batch({
-                    "doc_id": rows.column("doc_id"), "class_key": rows.column("class_key"),
-                    "n": pa.array(map(len, sets), pa.int64()),
-                    "bits": pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
-                    "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
-    return docs.mapInArrow(run, "doc_id long, class_key long, n long, bits array<long>, shingles array<long>"
-                           ).dropDuplicates(["class_key"])
-
-
-def _may_link(percent: int) -> Column:
+            keys = part.column("class_key").to_pylist()
+            right = [(k, s.view(np.int64)) for k, s in zip(keys, sets) if _class_key(s) == k]
+            yield pa.record_batch({"class_key": pa.array([k for k, _ in right], pa.int64()), "shingles": pa.array([s for _, s in right], BITS)})
+    return docs.mapInArrow(run, "class_key long, shingles array<long>")
+
+
+def _may_link(percent: int, words: int = BITMAP_WORDS) -> Column:
     """Whether sizes and bitmaps of ``a`` and ``b`` leave a link possible."""
     low, high = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS))
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(words))
     return (100 * low >= percent * high) & (
         (100 + percent) * differ <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Of the pairs ``(a, b)`` of class keys, the links, as their documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,16 +137,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("class_key").alias("a"), F.struct("doc_id", "n", "bits", "shingles").alias("x"))
-    right = sets.select(F.col("class_key").alias("b"), F.struct("doc_id", "n", "bits", "shingles").alias("y"))
-    brief = lambda side, c: side.select(c, F.struct(*[f"{'x' if c == 'a' else 'y'}.{k}" for k in ("n", "bits")]).alias(f"m{c}"))
-    near = (pairs.join(brief(left, "a"), "a").join(brief(right, "b"), "b")
-            .select(F.struct(F.col("a").alias("key"), "ma.*").alias("a"), F.struct(F.col("b").alias("key"), "mb.*").alias("b"))
-            .where(_may_link(percent)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")))
-    found = (near.join(left, "a").join(right, "b")
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
-                     F.col("x.shingles").alias("sa"), F.col("y.shingles").alias("sb")))
-    return found.mapInArrow(run, "a long, b long")
+    mark = F.struct("class_key", "doc_id", "n", "bits", "wide")
+    differ = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    near = stored(
+        pairs.withColumnsRenamed({"a": "ka", "b": "kb"}).join(marks.select(F.col("class_key").alias("ka"), mark.alias("a")), "ka")
+        .join(marks.select(F.col("class_key").alias("kb"), mark.alias("b")), "kb")
+        .where(_may_link(percent) & F.coalesce((100 + percent) * differ <= (100 - percent) * (F.col("a.n") + F.col("b.n")), F.lit(True)))
+        .select("ka", "kb", F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), "near-pairs")
+    wanted = near.select(F.col("ka").alias("class_key"), F.col("a").alias("doc_id")).union(near.select("kb", "b")).distinct()
+    sets = stored(_class_sets(docs.join(small(wanted), "doc_id"), width), "shingle-sets")
+    found = (near.join(sets.withColumnsRenamed({"class_key": "ka", "shingles": "sa"}), "ka")
+             .join(sets.withColumnsRenamed({"class_key": "kb", "shingles": "sb"}), "kb"))
+    return found.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
@@ -161,11 +167,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spark = docs.sparkSession
     measured = stored(_measure(docs, width), "shingle-counts")
-    rows = measured.where("shingle is null").select("doc_id", "n_shingles", "class_key")
+    rows = measured.where("shingle is null")
     least = max(3, math.ceil(common_share * rows.count()))
     frequent = (measured.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-                .where(F.col("seen") >= least).select("shingle").toPandas())
-    common = np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
+                .where(F.col("seen") >= least).select("shingle").toArrow())
+    common = np.sort(frequent["shingle"].to_numpy().view(np.uint64))
 
     named = docs.where("doc_id is not null")
     classes = rows.where("doc_id is not null and n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("doc_id"))
@@ -175,16 +181,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
         _prefixes(named, width, percent, common).withColumn("part", spread)
         .withColumn("others", F.min("class_key").over(group) != F.max("class_key").over(group))
         .where("common or others").select("shingle", "class_key").distinct(), "shared-shingles")
-    wanted = shared.select("class_key").distinct().join(classes, "class_key")
-    sets = stored(_class_sets(named.join(wanted, "doc_id"), width), "shingle-sets")
+    marks = stored(rows.select("doc_id", "class_key", F.col("n_shingles").alias("n"), "bits", "wide").join(classes, ["class_key", "doc_id"])
+                   .join(shared.select("class_key").distinct(), "class_key", "left_semi"), "class-bitmaps")
 
     pivots = shared.groupBy("shingle").agg(F.min("class_key").alias("b"))
     stars = (shared.join(pivots, "shingle").where("class_key <> b")
              .select(F.col("class_key").alias("a"), "b").distinct())
-    groups = connected_components(_linked(stars, sets, percent))
+    groups = connected_components(_linked(stars, marks, named, width, percent))
 
+    folded = lambda i: reduce(Column.bitwiseXOR, [F.col("bits")[k] for k in range(i, BITMAP_WORDS, TILE_WORDS)])
     labelled = stored(
-        shared.join(sets.select("class_key", "doc_id", "n", "bits"), "class_key")
+        shared.join(marks.select("class_key", "doc_id", "n", F.array(*map(folded, range(TILE_WORDS))).alias("bits")), "class_key")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("shingle", "class_key", "n", "bits", F.coalesce("component", "doc_id").alias("label")), "labelled-shingles")
     mixed = labelled.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
@@ -194,9 +201,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     guest = open_rows.withColumn("band", F.explode(F.array(band, band - 1))).alias("b")
     ordered = F.struct("a.n", "a.class_key") < F.struct("b.n", "b.class_key")
     crossing = (home.join(guest, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band"))
-                          & (F.col("a.label") != F.col("b.label")) & ordered & _may_link(percent))
+                          & (F.col("a.label") != F.col("b.label")) & ordered & _may_link(percent, TILE_WORDS))
                 .select(F.col("a.class_key").alias("a"), F.col("b.class_key").alias("b")).distinct())
-    links = _linked(crossing, sets, percent).unionByName(
+    links = _linked(crossing, marks, named, width, percent).unionByName(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links)
 
@@ -211,7 +218,8 @@ def keep_one(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest
     ``doc_id``.  Rows without ``doc_id`` belong to no group and stay."""
     groups = near_duplicate_groups(docs, **options)
-    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    repeated = Window.partitionBy("doc_id").orderBy("doc_id")
-    one = (docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1"))
-    return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    counts = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    decided = stored(counts.where("rows > 1 or doc_id <> component_id"), "near-duplicates")
+    single = docs.join(small(decided.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(small(decided.where("doc_id = component_id").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))

@@ -132,13 +132,13 @@ def most_frequent(counted: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
 
     Rows whose counts are close (a factor of 2^(1/8)) are taken together or not at all."""
     level = F.floor(8 * F.log2("n"))
-    levels = counted.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).toPandas().sort_values("level", ascending=False)
-    fits = levels[levels["rows"].cumsum() <= limit]
-    least = fits["level"].min() if len(fits) else 1 << 30
-    top = counted.where(level >= F.lit(int(least))).toPandas()
-    keys = top["key"].to_numpy(np.int64).view(np.uint64)
+    levels = counted.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).toArrow()
+    fits = np.cumsum(levels["rows"].to_numpy()) <= limit
+    least = int(levels["level"].to_numpy()[fits].min()) if fits.any() else 1 << 30
+    top = counted.select("key", "n").where(level >= least).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy(np.int64)[order]
+    return keys[order], top["n"].to_numpy()[order]
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -166,12 +166,12 @@ def weigh_contexts(pairs: DataFrame, priors: np.ndarray, factors: np.ndarray) ->
             yield pa.record_batch({"context": keys // classes, "n": n, "kept": n * factors[np.minimum(n, DISCOUNTED + 1)], "prior": 10 ** priors[keys % classes]})
 
     sums = (pairs.select("key", "n").mapInArrow(parts, "context long, n long, kept double, prior double").groupBy("context")
-            .agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("prior").alias("prior")).toPandas())
-    at = sums["context"].to_numpy()
+            .agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("prior").alias("prior")).toArrow())
+    at, n, kept, prior = (sums[c].to_numpy() for c in ("context", "n", "kept", "prior"))
     divisor, backoff = np.ones(classes), np.zeros(classes)
-    full = sums["prior"].to_numpy() > 1 - 1e-12  # nothing is left to back off to
-    divisor[at] = np.where(full, sums["kept"], sums["n"] + 1)
-    backoff[at] = np.log10(np.where(full, 1, (1 - sums["kept"] / divisor[at]) / np.maximum(1 - sums["prior"], 1e-12)))
+    full = prior > 1 - 1e-12  # nothing is left to back off to
+    divisor[at] = np.where(full, kept, n + 1)
+    backoff[at] = np.log10(np.where(full, 1, (1 - kept / divisor[at]) / np.maximum(1 - prior, 1e-12)))
     return Contexts(divisor, backoff)
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labormart.llm.storage import stored
+from labormart.llm.storage import small, stored
 
 #: kind, pattern, pattern group with the value, its least length.  Spans that start together follow this order.
 KINDS = (
@@ -106,8 +106,8 @@ def mask_live(docs: DataFrame, repository: str = "doc_id", owner: str = "source"
     rows = stored(_scanned(docs.select(*{repository, owner, "text"}), repository, owner, F.xxhash64("text").alias("text_key"))
                   .where(F.size("value_keys") > 0), "credentials")
     copied = copied_values(rows, min_owners).select("value_key")
-    live = (rows.select("text_key", F.explode("value_keys").alias("value_key")).distinct()
-            .join(copied, "value_key", "left_anti").groupBy("text_key").agg(F.collect_set("value_key").alias("live_keys")))
+    live = stored(rows.select("text_key", F.explode("value_keys").alias("value_key")).distinct()
+            .join(copied, "value_key", "left_anti").groupBy("text_key").agg(F.collect_set("value_key").alias("live_keys")), "live-credentials")
     spans = find_candidates(docs).withColumn("text_key", F.when(F.size("candidates") > 0, F.xxhash64("text")))
 
     def rebuilt(text: Column, live: Column, spans: Column) -> Column:
@@ -116,4 +116,4 @@ def mask_live(docs: DataFrame, repository: str = "doc_id", owner: str = "source"
         return F.aggregate(values, text, lambda t, v: F.replace(t, v["v"], F.lit(mask)))
 
     changed = F.when(F.col("live_keys").isNull(), F.col("text")).otherwise(rebuilt(F.col("text"), F.col("live_keys"), F.col("candidates")))
-    return spans.join(live, "text_key", "left").withColumn("text", changed).select(*docs.columns)
+    return spans.join(small(live), "text_key", "left").withColumn("text", changed).select(*docs.columns)

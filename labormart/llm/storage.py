@@ -7,6 +7,7 @@ can reach, so losing an executor costs only the tasks it was running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labormart.session import fresh_output_dir
 
@@ -16,3 +17,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A side of a join, sent to every executor if it was counted to have few
+    (narrow) rows; otherwise both sides are shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df
