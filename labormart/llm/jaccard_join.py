@@ -34,7 +34,9 @@ from labormart.llm.words import mix, shingle_sets, text_slices
 
 BITMAP_WORDS = 16
 #: Width of the bitmaps in the tiles, which are repeated for every shared shingle.
-TILE_WORDS = 4
+TILE_WORDS = 8
+#: Shingles among which a task counts repeated ones at a time.
+COUNTED_TOGETHER = 4_000_000
 #: Sets of more shingles than this also have a bitmap of 16 times the width.
 LONG = 1500
 
@@ -58,27 +60,35 @@ def _sets_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa
 
 def _measure(docs: DataFrame, width: int) -> DataFrame:
     """One row ``(doc_id, n_shingles, class_key, bits, wide)`` per text, and rows
-    ``(shingle, seen)`` for shingles that several texts of a slice have."""
+    ``(shingle, seen)`` for shingles that several texts of a stretch have."""
+    def repeated(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        shingles, seen = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        found = {"shingle": pa.array(shingles[seen > 1].view(np.int64)), "seen": pa.array(seen[seen > 1])}
+        return pa.record_batch([found.get(f.name, pa.nulls(len(found["seen"]), f.type)) for f in MEASURES], schema=MEASURES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch: dict[int, np.ndarray] = {}
+        size = 0
         for part, sets in _sets_of(batches, width):
             keys = [_class_key(s) for s in sets]
-            distinct = list(dict(zip(keys, sets)).values())
-            shingles, seen = np.unique(np.concatenate(distinct), return_counts=True)
-            often = seen >= 3
-            none, rows = pa.nulls(int(often.sum()), pa.int64()), pa.nulls(len(sets), pa.int64())
-            yield pa.record_batch({
-                "doc_id": pa.concat_arrays([part.column("doc_id"), none]),
-                "n_shingles": pa.concat_arrays([pa.array(map(len, sets), pa.int64()), none]),
-                "class_key": pa.concat_arrays([pa.array(keys, pa.int64()), none]),
-                "bits": pa.array([*map(_bitmap, sets), *[None] * len(none)], BITS),
-                "wide": pa.array([*(_bitmap(s, 16 * BITMAP_WORDS) if len(s) > LONG else None for s in sets), *[None] * len(none)], BITS),
-                "shingle": pa.concat_arrays([rows, pa.array(shingles[often].view(np.int64))]),
-                "seen": pa.concat_arrays([rows, pa.array(seen[often])]),
-            })
+            none = pa.nulls(len(sets), pa.int64())
+            wide = [_bitmap(s, 16 * BITMAP_WORDS) if len(s) > LONG else None for s in sets]
+            yield pa.record_batch([part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()),
+                                   pa.array(map(_bitmap, sets), BITS), pa.array(wide, BITS), none, none], schema=MEASURES)
+            stretch.update(zip(keys, sets))
+            size += sum(map(len, sets))
+            if size >= COUNTED_TOGETHER:
+                yield repeated(stretch)
+                stretch, size = {}, 0
+        if stretch:
+            yield repeated(stretch)
+
     return docs.mapInArrow(run, "doc_id long, n_shingles long, class_key long, bits array<long>, wide array<long>, shingle long, seen long")
 
 
 BITS = pa.list_(pa.int64())
+MEASURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class_key", pa.int64()), ("bits", BITS), ("wide", BITS),
+                      ("shingle", pa.int64()), ("seen", pa.int64())])
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -152,7 +162,7 @@ def _linked(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, per
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
-                          common_share: float = 0.002) -> DataFrame:
+                          common_share: float = 0.0003) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     ``n_shingles`` is the size of the text's set of ``width``-word shingles;

@@ -222,19 +222,19 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
                 rare = after == len(words.words)
                 score = contexts.backoff[before] + priors[after] + np.where(seen, gain[at] if len(gain) else 0, 0) - np.where(rare, np.log10(words.rest), 0)
                 base = np.where(rare, -np.log10(words.mass), priors[after])
-                sums.append([np.add.reduceat(x, bounds[:-1]) for x in (~rare, base, score)] + [np.diff(bounds)])
+                sums.append([np.diff(bounds)] + [np.add.reduceat(x, bounds[:-1]) for x in ((~rare).astype(np.int64), base, score)])
                 text = np.repeat(np.arange(first, first + piece.num_rows, dtype=np.uint32), np.diff(bounds))
                 wanted += [keys[~seen], found[rare] | RARE_WORD]
                 owners += [text[~seen], text[rare]]
                 first += piece.num_rows
-            known, base, score, size = (np.concatenate(x) for x in zip(*sums))
-            rows = stretch.column("row").to_numpy()
-            yield _filled({"bucket": rows % buckets, "row": rows, "doc_id": stretch.column("doc_id"), "held_out": stretch.column("held_out"),
-                           "n_tokens": size, "n_known": known.astype(np.int64), "base_score": base, "score": score})
             keys, text = np.concatenate(wanted), np.concatenate(owners)
             order = np.argsort(keys, kind="stable")
             blocks = _blocks(keys[order], text[order], buckets)
-            yield _filled(blocks | {"row": np.full(len(blocks["bucket"]), rows[0])})
+            row = stretch.column("row")[0].as_py()
+            yield _filled(blocks | {"stretch": np.full(len(blocks["bucket"]), row)})
+            yield _filled({"bucket": [row % buckets], "stretch": [row], "doc_id": [stretch.column("doc_id").to_pylist()],
+                           "held_out": [stretch.column("held_out").to_pylist()],
+                           **{name: [np.concatenate(x)] for name, x in zip(("n_tokens", "n_known", "base_score", "score"), zip(*sums))}})
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,44 +243,51 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
             yield pa.record_batch(_blocks(keys[order], np.minimum(batch.column("n").to_numpy()[order], 2**32 - 1).astype(np.uint32), buckets))
 
     def look_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        """For each block, what its pairs and rare words add to each text of the stretch."""
         priors, contexts, factors, _, _ = model.value
-        done = texts.filter(texts.column("keys").is_null())
-        results = [pa.table({name: done.column(name) for name in SUMS})]
+        results = [texts.filter(texts.column("keys").is_null()).select(SUMS)]
         known = [_opened(row) for row in table.to_pylist()] or [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
         keys, n = (np.concatenate(x) for x in zip(*known))
         order = np.argsort(keys)
         keys, n = keys[order], n[order].astype(np.int64)
         word = keys >= RARE_WORD
         gain = np.append(gains(keys[~word], n[~word], priors, contexts, factors), np.log10(n[word] + 1))
-        for row in texts.filter(texts.column("keys").is_valid()).to_pylist():
+        for row in texts.filter(texts.column("keys").is_valid()).select(["stretch", "size", "keys", "other"]).to_pylist():
             wanted, text = _opened(row)
             at, seen = _place(keys, wanted)
             at, text, is_word = at[seen], text[seen], wanted[seen] >= RARE_WORD
-            size = int(text.max()) + 1 if len(text) else 0
-            sums = [np.bincount(text, weights=w, minlength=size) for w in (is_word, gain[at] * is_word, gain[at])]
-            used = np.flatnonzero(np.bincount(text, minlength=size))
-            results.append(pa.table(_filled({"row": row["row"] + used, "n_tokens": np.zeros(len(used), np.int64), "n_known": sums[0][used].astype(np.int64),
-                                             "base_score": sums[1][used], "score": sums[2][used]}, SUMS)))
+            known, base, score = (np.bincount(text, weights=w) for w in (is_word, gain[at] * is_word, gain[at]))
+            results.append(pa.Table.from_batches([_filled({"stretch": [row["stretch"]], "n_known": [known.astype(np.int64)], "base_score": [base], "score": [score]}, SUMS)]))
         return pa.concat_tables(results)
 
+    def total_up(parts: pa.Table) -> pa.Table:
+        """The rows of one stretch of texts, with all parts of their sums."""
+        texts = parts.filter(parts.column("doc_id").is_valid()).to_pylist()[0]
+        sums = {name: np.array(texts[name]) for name in ("n_known", "base_score", "score")}
+        for name, total in sums.items():
+            for part in parts.filter(parts.column("doc_id").is_null()).column(name):
+                total[:len(part)] += part.values.to_numpy()
+        return pa.table({"doc_id": pa.array(texts["doc_id"], pa.int64()), "held_out": texts["held_out"], "n_tokens": texts["n_tokens"]} | sums)
+
     rare = counted.where(F.col("n") < int(frequent.counts.min())) if len(frequent.counts) else counted
     rare_words = rare.select(F.col("key").bitwiseOR(F.lit(-(1 << 63))).alias("key"), "n")
     table = pairs.select("key", "n").unionByName(rare_words).mapInArrow(entries, BLOCKS)
     parts = docs.mapInArrow(scan, ", ".join(f"{name} {kind}" for name, (kind, _) in ROW.items()))
     sums = parts.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(look_up, ", ".join(f"{name} {ROW[name][0]}" for name in SUMS))
-    return sums.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = sums.groupBy("stretch").applyInArrow(
+        total_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-ROW = {"bucket": ("long", pa.int64()), "row": ("long", pa.int64()), "doc_id": ("long", pa.int64()), "held_out": ("boolean", pa.bool_()),
-       "n_tokens": ("long", pa.int64()), "n_known": ("long", pa.int64()), "base_score": ("double", pa.float64()), "score": ("double", pa.float64()),
-       "size": ("long", pa.int64()), "keys": ("binary", pa.binary()), "other": ("binary", pa.binary())}
-SUMS = tuple(ROW)[1:8]
+#: What goes to a bucket: a packed block, or once for each stretch of texts the sums known so far.
+ROW = {"bucket": ("long", pa.int64()), "stretch": ("long", pa.int64()), "doc_id": ("array<long>", pa.list_(pa.int64())),
+       "held_out": ("array<boolean>", pa.list_(pa.bool_())), "n_tokens": ("array<long>", pa.list_(pa.int64())),
+       "n_known": ("array<long>", pa.list_(pa.int64())), "base_score": ("array<double>", pa.list_(pa.float64())),
+       "score": ("array<double>", pa.list_(pa.float64())), "size": ("long", pa.int64()), "keys": ("binary", pa.binary()), "other": ("binary", pa.binary())}
+SUMS = list(ROW)[1:8]
 
 
 def _filled(columns: dict, names=tuple(ROW)) -> pa.RecordBatch:
     """A batch of the columns ``names``, NULL where they aren't given."""
-    size = len(columns["row"])
+    size = len(columns["stretch"])
     return pa.record_batch({name: pa.array(columns[name], ROW[name][1]) if name in columns else pa.nulls(size, ROW[name][1]) for name in names})
