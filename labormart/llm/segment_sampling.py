@@ -101,27 +101,33 @@ class Lattice:
         first = np.flatnonzero(np.diff(spelled, prepend=-1))
         spelled = spelled + np.arange(len(spelled)) - np.repeat(first, np.diff(np.append(first, len(spelled))))
         edges.append((spelled, np.ones(len(spelled), np.int64), trie.byte[data[spelled]]))
-        source, length, piece = (np.concatenate(x).astype(np.int64) for x in zip(*edges))
-        self._weigh(len(data), source, length, piece, trie.weights)
-
-    def _weigh(self, nodes: int, source, length, piece, weights) -> None:
+        self.first = np.concatenate([[0], np.cumsum(sum(np.bincount(at, minlength=len(data)) for at, _, _ in edges))])
+        source, length, self.piece = (np.empty(self.first[-1], np.int32) for _ in range(3))
+        free = self.first[:-1].copy()
+        for at, width, piece in reversed(edges):  # long pieces first; a node has one of each length
+            source[free[at]], length[free[at]], self.piece[free[at]] = at, width, piece
+            free[at] += 1
+        self.target = source + length
+        self._weigh(source, trie.weights)
+
+    def _weigh(self, source: np.ndarray, weights: np.ndarray) -> None:
         """Probability of each edge among those of its node, from the ends backwards."""
         left = self.end[source] - source
-        order = np.argsort(left * nodes + source)
-        source, length, piece, left = source[order], length[order], piece[order], left[order]
-        total = np.zeros(nodes)
-        score = weights[piece]
-        steps = np.flatnonzero(np.diff(left, prepend=0))
-        for low, high in zip(steps, np.append(steps[1:], len(left))):
-            score[low:high] += total[source[low:high] + length[low:high]]
-            own = np.flatnonzero(np.diff(source[low:high], prepend=-1))
-            most = np.maximum.reduceat(score[low:high], own)
-            spread = np.repeat(most, np.diff(np.append(own, high - low)))
-            total[source[low:high][own]] = most + np.log(np.add.reduceat(np.exp(score[low:high] - spread), own))
-        log_p = np.minimum(score - total[source], 0)
-        order = np.argsort(source - 0.999 * np.exp(log_p))  # by node, likely edges first
-        source, self.target, self.piece, self.log_p = source[order], (source + length)[order], piece[order], log_p[order]
-        self.first = np.searchsorted(source, np.arange(nodes + 1))
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        total, score = np.zeros(len(self.end)), weights[self.piece]
+        ends = np.cumsum(np.bincount(left))
+        for low, high in zip(ends, ends[1:]):
+            if high == low:
+                continue
+            edges = order[low:high]
+            from_here = source[edges]
+            score[edges] += total[self.target[edges]]
+            found = score[edges]
+            own = np.flatnonzero(np.diff(from_here, prepend=-1))
+            most = np.maximum.reduceat(found, own)
+            weight = np.exp(found - np.repeat(most, np.diff(np.append(own, len(edges)))))
+            total[from_here[own]] = most + np.log(np.add.reduceat(weight, own))
+        self.log_p = np.minimum(score - total[source], 0)
         summed = np.cumsum(np.exp(self.log_p))
         self.upto = summed - np.concatenate([[0], summed])[self.first[source]]
         self.upto[self.first[1:][np.diff(self.first) > 0] - 1] = 2  # the last edge takes what rounding leaves
