@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,12 @@ class Trie:
         self.piece[list(ends)] = list(ends.values())
 
 
+@lru_cache(maxsize=1)
+def _trie(pieces: tuple[bytes, ...], weights: tuple[float, ...]) -> Trie:
+    """Kept for the next task of the same worker."""
+    return Trie(pieces, np.array(weights))
+
+
 class Lattice:
     """The lattices of many chunks side by side; a node is a byte position."""
 
@@ -292,7 +299,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, weights = vocabulary.value
-        trie, table = Trie(pieces, weights), np.array(pieces, object)
+        trie, table = _trie(tuple(pieces), tuple(weights)), np.array(pieces, object)
         for part in (p for batch in batches for p in text_slices(batch, limit=4 << 20)):
             texts = [(b" " + t.encode()) if t else b"" for t in part.column("text").to_pylist()]
             found = [CHUNK.findall(t) for t in texts]
@@ -310,7 +317,9 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
             lattice = Lattice(list(number), trie)
             for n, (rows, edges, count, log_prob, inclusion) in enumerate(sample_paths(lattice, chunks, size[filled], keys, k)):
                 spelled, ends = lattice.piece[edges], np.concatenate([[0], np.cumsum(count)])
-                exact = [b"".join(table[spelled[a:b]]) == texts[i] for i, a, b in zip(filled[rows], ends, ends[1:])]
+                exact = np.ones(len(rows), bool)
+                if b"".join(table[spelled]) != b"".join([texts[i] for i in filled[rows]]):
+                    exact = [b"".join(table[spelled[a:b]]) == texts[i] for i, a, b in zip(filled[rows], ends, ends[1:])]
                 yield _rows(ids.take(pa.array(filled[rows])), n, spelled.astype(np.int32), count, log_prob, inclusion, np.array(exact))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)
