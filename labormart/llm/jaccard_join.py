@@ -5,12 +5,11 @@ link and never lists all pairs of a group:
 
 1. Texts with equal sets form one class; only classes take part.
 2. In any fixed order of shingles, two linked sets share one among the first
-   ``n - ceil(percent * n / 100) + 1`` of each.  The order puts shingles that
-   a large share of all texts have last, so few sets meet there by chance.
-   The list of those shingles has a size bound that doesn't depend on the
-   data: (mean set size) / (share).
-3. Each class is first compared with one pivot per shared shingle.  This
-   collapses large groups of near copies with as many comparisons as rows.
+   ``n - ceil(percent * n / 100) + 1`` of each.  The order puts the shingles seen
+   most often last, so few sets meet there by chance.  It needs a list of at most
+   ``REPEATED`` shingles; a shorter list would cost time, not links.
+3. Each class is first compared with a few pivots per shared shingle.  This
+   collapses large groups of near copies with comparisons in proportion to rows.
 4. Classes of different groups that still share a shingle meet in tiles of
    one shingle and one size band.  Parity bitmaps bound the overlap from above
    (``|A ^ B|`` is at least the bits in which they differ), and what passes is
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labormart.llm.components import connected_components
+from labormart.llm.frequency import most_frequent
 from labormart.llm.storage import small, stored
 from labormart.llm.words import mix, shingle_sets, text_slices
 
@@ -37,6 +37,9 @@ BITMAP_WORDS = 16
 TILE_WORDS = 8
 #: Shingles among which a task counts repeated ones at a time.
 COUNTED_TOGETHER = 4_000_000
+#: Most entries of the list of repeated shingles, which goes to every task.
+REPEATED = 1 << 20
+PIVOTS = 6
 #: Sets of more shingles than this also have a bitmap of 16 times the width.
 LONG = 1500
 
@@ -91,28 +94,31 @@ MEASURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("clas
                       ("shingle", pa.int64()), ("seen", pa.int64())])
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``(shingle, class_key, common)``: the prefix of each class, once per task."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _prefixes(docs: DataFrame, width: int, percent: int, repeated: tuple[np.ndarray, np.ndarray], common: int) -> DataFrame:
+    """``(shingle, class_key, common)``: the prefix of each class, once per task.
+    ``common`` marks shingles that were seen at least that often."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, counts = shared.value
         done: set[int] = set()
         for _, sets in _sets_of(batches, width):
-            shingles, keys, last = [], [], []
+            shingles, keys, often = [], [], []
             for s in sets:
                 key = _class_key(s)
                 if not len(s) or key in done:
                     continue
                 done.add(key)
                 size = len(s) - -(-percent * len(s) // 100) + 1
-                late = np.isin(s, shared.value, assume_unique=True)
-                order = np.argsort(late, kind="stable")[:size]
+                at = np.minimum(np.searchsorted(listed, s), len(listed) - 1)
+                seen = np.where(listed[at] == s, counts[at], 0)
+                order = np.argsort(seen, kind="stable")[:size]
                 shingles.append(s[order])
-                last.append(late[order])
+                often.append(seen[order] >= common)
                 keys.append(np.full(size, key))
             if keys:
                 yield pa.record_batch({"shingle": np.concatenate(shingles).view(np.int64),
-                                       "class_key": np.concatenate(keys), "common": np.concatenate(last)})
+                                       "class_key": np.concatenate(keys), "common": np.concatenate(often)})
     return docs.mapInArrow(run, "shingle long, class_key long, common boolean")
 
 
@@ -178,23 +184,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     spark = docs.sparkSession
     measured = stored(_measure(docs, width), "shingle-counts")
     rows = measured.where("shingle is null")
-    least = max(3, math.ceil(common_share * rows.count()))
-    frequent = (measured.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-                .where(F.col("seen") >= least).select("shingle").toArrow())
-    common = np.sort(frequent["shingle"].to_numpy().view(np.uint64))
+    common = max(3, math.ceil(common_share * rows.count()))
+    seen = measured.where("shingle is not null").groupBy(F.col("shingle").alias("key")).agg(F.sum("seen").alias("n"))
+    listed, counts = most_frequent(stored(seen, "repeated-shingles"), REPEATED)
+    repeated = np.append(listed, np.uint64(2**64 - 1)), np.append(counts, 0)
 
     named = docs.where("doc_id is not null")
     classes = rows.where("doc_id is not null and n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("doc_id"))
     spread = F.when(F.col("common"), F.pmod(F.col("class_key"), F.lit(4096))).otherwise(-1)
     group = Window.partitionBy("shingle", "part")
     shared = stored(
-        _prefixes(named, width, percent, common).withColumn("part", spread)
+        _prefixes(named, width, percent, repeated, common).withColumn("part", spread)
         .withColumn("others", F.min("class_key").over(group) != F.max("class_key").over(group))
         .where("common or others").select("shingle", "class_key").distinct(), "shared-shingles")
     marks = stored(rows.select("doc_id", "class_key", F.col("n_shingles").alias("n"), "bits", "wide").join(classes, ["class_key", "doc_id"])
                    .join(shared.select("class_key").distinct(), "class_key", "left_semi"), "class-bitmaps")
 
-    pivots = shared.groupBy("shingle").agg(F.min("class_key").alias("b"))
+    chosen = [F.min_by("class_key", F.xxhash64("class_key", F.lit(i))) for i in range(PIVOTS)]
+    pivots = shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
     stars = (shared.join(pivots, "shingle").where("class_key <> b")
              .select(F.col("class_key").alias("a"), "b").distinct())
     groups = connected_components(_linked(stars, marks, named, width, percent))
