@@ -40,7 +40,7 @@ COUNTED_TOGETHER = 4_000_000
 #: Most entries of the list of repeated shingles, which goes to every task.
 REPEATED = 1 << 20
 PIVOTS = 6
-#: Sets of more shingles than this also have a bitmap of 16 times the width.
+#: Sets of more shingles than this also have a bitmap of 8 times the width.
 LONG = 1500
 
 
@@ -75,7 +75,7 @@ def _measure(docs: DataFrame, width: int) -> DataFrame:
         for part, sets in _sets_of(batches, width):
             keys = [_class_key(s) for s in sets]
             none = pa.nulls(len(sets), pa.int64())
-            wide = [_bitmap(s, 16 * BITMAP_WORDS) if len(s) > LONG else None for s in sets]
+            wide = [_bitmap(s, 8 * BITMAP_WORDS) if len(s) > LONG else None for s in sets]
             yield pa.record_batch([part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()),
                                    pa.array(map(_bitmap, sets), BITS), pa.array(wide, BITS), none, none], schema=MEASURES)
             stretch.update(zip(keys, sets))
