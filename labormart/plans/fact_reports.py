@@ -106,7 +106,7 @@ def write_fact_by_date(facts: DataFrame, path: str) -> None:
     """Write the facts divided by year and month (overwriting), each month's
     rows sorted by key so Parquet statistics prune well."""
     (with_year_month(facts)
-     .repartition("year", "month")
+     .repartitionByRange("date_id", "geography_id", "industry_id")  # a large month takes several tasks
      .sortWithinPartitions("date_id", "geography_id", "demographic_id", "industry_id")
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
 

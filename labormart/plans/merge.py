@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.plans import employment as E
+from labormart.sources.tables import read_if_written
 
 _STORED = ["file_order", "date_id", "state_code", "naics_code", "employment_count", "landed_at",
            "slice_file"]
 
 
 def _stored_landings(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    stored = read_if_written(spark, path)
+    if stored is None:
         return None
     return stored.groupBy("slice_file").agg(F.max("landed_at").alias("_stored"))
 
@@ -50,7 +50,8 @@ def merge_landings(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
     accepted = judged.where(F.col("reason").isNull()).select("slice_file")
     fact_rows = (per_slice.join(accepted, "slice_file", "left_semi")
                  .join(latest, "slice_file").select(*_STORED))
-    markers = judged.where(F.col("reason").isNotNull()).join(latest, "slice_file").select(
+    # every judged file gets a row, so a revision without usable rows also replaces the old ones
+    markers = judged.join(latest, "slice_file").select(
         F.lit(None).cast("bigint").alias("file_order"), F.lit(None).cast("int").alias("date_id"),
         F.lit(None).cast("string").alias("state_code"), F.lit(None).cast("int").alias("naics_code"),
         F.lit(None).cast("bigint").alias("employment_count"), "landed_at", "slice_file")

@@ -191,4 +191,5 @@ def county_series_gaps(chosen: DataFrame, data: DataFrame, first_year: int = FIR
                                .cast("int").alias("date_id"))
     seen = (observations(data, first_year, last_year, months_only=True)
             .where(F.col("value").isNotNull()).select("series_id", "date_id"))
-    return expected.join(seen, ["series_id", "date_id"], "left_anti")
+    return (expected.join(seen, ["series_id", "date_id"], "left_anti")
+            .select("series_id", "geoid", "measure_name", "date_id"))

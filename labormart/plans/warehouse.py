@@ -123,7 +123,7 @@ def blank_to_null(c) -> Column:
 
 
 def load_time() -> Column:
-    return F.current_timestamp().cast("timestamp_ntz")
+    return F.current_timestamp()
 
 
 def stage_geography(geo: DataFrame) -> DataFrame:

@@ -29,14 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labormart.plans import employment as E
-from labormart.sources.tables import QCEW_ROWS
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from labormart.sources.tables import QCEW_ROWS, read_if_written
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -46,7 +39,7 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 
 def taken_landings(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame | None:
     """``slice_file, landed_at`` taken by batches before ``before_batch``."""
-    seen = _read_or_none(spark, f"{out_dir}/seen")
+    seen = read_if_written(spark, f"{out_dir}/seen")
     if seen is None:
         return None
     return (seen.where(F.col("batch_id") < before_batch)
@@ -60,23 +53,27 @@ def process_landings(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
     earliest = rows.groupBy("slice_file").agg(F.min("landed_at").alias("landed_at"))
     taken = taken_landings(spark, out_dir, batch_id)
     if taken is not None:
-        # new names, or an earlier landing than the one taken before
+        # new names, an earlier landing than the one taken before, or more rows of that one
         earliest = (earliest.join(taken.withColumnRenamed("landed_at", "_taken"), "slice_file", "left")
-                    .where(F.col("_taken").isNull() | (F.col("landed_at") < F.col("_taken")))
+                    .where(F.col("_taken").isNull() | (F.col("landed_at") <= F.col("_taken")))
                     .drop("_taken"))
     earliest = earliest.cache()
     if earliest.limit(1).count() == 0:
         earliest.unpersist()
         return
-    chosen = rows.join(earliest, ["slice_file", "landed_at"], "left_semi")
+    fresh = rows.join(earliest, ["slice_file", "landed_at"], "left_semi")
+    _overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/landed", "batch_id")
+    # a landing can be split over batches: it is judged with all its rows so far
+    landed = spark.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
+    chosen = landed.join(earliest, ["slice_file", "landed_at"], "left_semi").select(*rows.columns)
     per_slice, judged = E.slice_fact_rows(chosen)
     judged = judged.cache()
     accepted = judged.where(F.col("reason").isNull()).select("slice_file")
-    # accepted files: monthly rows; a rejected file keeps one empty marker row so
-    # its partition is overwritten too
+    # accepted files: monthly rows; every judged file keeps one empty marker row so
+    # its partition is overwritten even if it has no rows now
     fact_rows = per_slice.join(accepted, "slice_file", "left_semi").select(
         "file_order", "date_id", "state_code", "naics_code", "employment_count", "slice_file")
-    markers = judged.where(F.col("reason").isNotNull()).select(
+    markers = judged.select(
         F.lit(None).cast("bigint").alias("file_order"), F.lit(None).cast("int").alias("date_id"),
         F.lit(None).cast("string").alias("state_code"), F.lit(None).cast("int").alias("naics_code"),
         F.lit(None).cast("bigint").alias("employment_count"), "slice_file")
@@ -125,7 +122,7 @@ def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined rows (empty, with the right columns, when none)."""
-    q = _read_or_none(spark, f"{out_dir}/quarantine")
+    q = read_if_written(spark, f"{out_dir}/quarantine")
     if q is None:
         return spark.createDataFrame([], "slice_file string, line_no int, landed_at timestamp, "
                                          "reason string")

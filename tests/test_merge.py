@@ -10,6 +10,7 @@ from labormart.plans import employment as E
 from labormart.plans import merge as M
 from labormart.session import fresh_output_dir
 from labormart.sources.tables import QCEW_ROWS, read_table
+from labormart.streaming import ingest
 
 T0 = datetime.datetime(2025, 1, 10)
 T1 = datetime.datetime(2025, 3, 10)
@@ -87,3 +88,21 @@ def test_merge_matches_latest_landing_fact(spark, data_dir, folder):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_accepted_revision_without_sectors_removes_rows(spark):
+    old = ("AL_2021_Q1.csv", 1, T0, "0", "54", "54", "2021", "1", "10", "11", "12")
+    empty = ("AL_2021_Q1.csv", 1, T1, "0", "10", "50", "2021", "1", "10", "11", "12")
+    path = fresh_output_dir(spark, "merge-test")
+    M.merge_landings(spark, _rows(spark, [old]), path)
+    assert len(_as_dict(M.read_merged(spark, path))) == 3
+    M.merge_landings(spark, _rows(spark, [old, empty]), path)
+    assert _as_dict(M.read_merged(spark, path)) == {}
+
+
+def test_landing_split_over_two_batches_is_taken_whole(spark):
+    rows = [("AL_2021_Q1.csv", n, T0, "0", code, "54", "2021", "1", "10", "11", "12") for n, code in ((1, "54"), (2, "62"))]
+    path = fresh_output_dir(spark, "ingest-test")
+    for batch, row in enumerate(rows):
+        ingest.process_landings(spark, _rows(spark, [row]), batch, path)
+    assert {key[2] for key in _as_dict(ingest.read_fact(spark, path))} == {54, 62}
