@@ -300,7 +300,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, weights = vocabulary.value
         trie, table = _trie(tuple(pieces), tuple(weights)), np.array(pieces, object)
-        for part in (p for batch in batches for p in text_slices(batch, limit=4 << 20)):
+        for part in (p for batch in batches for p in text_slices(batch, limit=2 << 20)):
             texts = [(b" " + t.encode()) if t else b"" for t in part.column("text").to_pylist()]
             found = [CHUNK.findall(t) for t in texts]
             size = np.fromiter(map(len, found), np.int64, len(found))
