@@ -8,9 +8,12 @@ link and never lists all pairs of a group:
    ``n - ceil(percent * n / 100) + 1`` of each.  The order puts the shingles seen
    most often last, so few sets meet there by chance.  It needs a list of at most
    ``REPEATED`` shingles; a shorter list would cost time, not links.
-3. Each class is first compared with a few pivots per shared shingle.  This
+   Of two linked sets, the smaller has more than ``percent`` of its shingles in
+   common, so a shorter start of it is enough.
+3. A shingle of few classes settles them at once: each meets the larger ones.  For
+   other shingles, each class is first compared with a few pivots.  This
    collapses large groups of near copies with comparisons in proportion to rows.
-4. Classes of different groups that still share a shingle meet in tiles of
+4. Classes of different groups that still share such a shingle meet in tiles of
    one shingle and one size band.  Parity bitmaps bound the overlap from above
    (``|A ^ B|`` is at least the bits in which they differ), and what passes is
    decided by intersecting the sorted sets.
@@ -40,6 +43,8 @@ COUNTED_TOGETHER = 4_000_000
 #: Most entries of the list of repeated shingles, which goes to every task.
 REPEATED = 1 << 20
 PIVOTS = 6
+#: A shingle of up to so many classes needs no pivots and no tiles.
+FEW = 6
 #: Sets of more shingles than this also have a bitmap of 8 times the width.
 LONG = 1500
 
@@ -95,15 +100,16 @@ MEASURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("clas
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, repeated: tuple[np.ndarray, np.ndarray], common: int) -> DataFrame:
-    """``(shingle, class_key, common)``: the prefix of each class, once per task.
-    ``common`` marks shingles that were seen at least that often."""
+    """``(shingle, class_key, n, early, common)``: the prefix of each class of ``n``
+    shingles, once per task.  ``early`` marks those by which it meets larger sets,
+    ``common`` those that were seen at least that often."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, counts = shared.value
         done: set[int] = set()
         for _, sets in _sets_of(batches, width):
-            shingles, keys, often = [], [], []
+            shingles, keys, sizes, early, often = [], [], [], [], []
             for s in sets:
                 key = _class_key(s)
                 if not len(s) or key in done:
@@ -116,10 +122,32 @@ def _prefixes(docs: DataFrame, width: int, percent: int, repeated: tuple[np.ndar
                 shingles.append(s[order])
                 often.append(seen[order] >= common)
                 keys.append(np.full(size, key))
+                sizes.append(np.full(size, len(s)))
+                early.append(np.arange(size) <= len(s) + -2 * percent * len(s) // (100 + percent))
             if keys:
                 yield pa.record_batch({"shingle": np.concatenate(shingles).view(np.int64),
-                                       "class_key": np.concatenate(keys), "common": np.concatenate(often)})
-    return docs.mapInArrow(run, "shingle long, class_key long, common boolean")
+                                       "class_key": np.concatenate(keys), "n": np.concatenate(sizes),
+                                       "early": np.concatenate(early), "common": np.concatenate(often)})
+    return docs.mapInArrow(run, "shingle long, class_key long, n long, early boolean, common boolean")
+
+
+def _meetings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, class_key, n, early, crowded, larger)``: each class once per shingle
+    that it shares.  Where few classes do, ``larger`` lists those it may link with that
+    come after it by size; otherwise the shingle is ``crowded``."""
+    part = F.when(F.col("common"), F.pmod(F.col("class_key"), F.lit(4096))).otherwise(-1)
+    group = Window.partitionBy("shingle", "part")
+    by_size = group.orderBy("n", "class_key")
+    after = F.array(*(F.lead(F.struct("class_key", "n"), i).over(by_size) for i in range(1, FEW)))
+    return (prefixes.withColumn("part", part)
+            .withColumn("last", F.lag("class_key").over(by_size)).where("last is null or last <> class_key")
+            .withColumn("members", F.count("*").over(group)).where("common or members > 1")
+            .withColumn("crowded", F.col("common") | (F.col("members") > FEW))
+            .withColumn("after", after)
+            .withColumn("larger", F.when(F.col("early") & ~F.col("crowded"), F.transform(
+                F.filter("after", lambda other: 100 * F.col("n") >= percent * other["n"]), lambda other: other["class_key"])))
+            .where("crowded or size(larger) > 0")
+            .select("shingle", "class_key", "n", "early", "crowded", "larger"))
 
 
 def _class_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -191,31 +219,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
 
     named = docs.where("doc_id is not null")
     classes = rows.where("doc_id is not null and n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("doc_id"))
-    spread = F.when(F.col("common"), F.pmod(F.col("class_key"), F.lit(4096))).otherwise(-1)
-    group = Window.partitionBy("shingle", "part")
-    shared = stored(
-        _prefixes(named, width, percent, repeated, common).withColumn("part", spread)
-        .withColumn("others", F.min("class_key").over(group) != F.max("class_key").over(group))
-        .where("common or others").select("shingle", "class_key").distinct(), "shared-shingles")
+    meetings = stored(_meetings(_prefixes(named, width, percent, repeated, common), percent), "shared-shingles")
+    settled = meetings.where("not crowded").select(F.col("class_key").alias("a"), F.explode("larger").alias("b")).distinct()
+    shared = meetings.where("crowded").select("shingle", "class_key", "n", "early")
+    taking_part = settled.select(F.col("a").alias("class_key")).union(settled.select("b")).union(shared.select("class_key")).distinct()
     marks = stored(rows.select("doc_id", "class_key", F.col("n_shingles").alias("n"), "bits", "wide").join(classes, ["class_key", "doc_id"])
-                   .join(shared.select("class_key").distinct(), "class_key", "left_semi"), "class-bitmaps")
+                   .join(taking_part, "class_key", "left_semi"), "class-bitmaps")
 
-    chosen = [F.min_by("class_key", F.xxhash64("class_key", F.lit(i))) for i in range(PIVOTS)]
+    chosen = [F.min_by(F.struct("n", "class_key", "early"), F.xxhash64("class_key", F.lit(i))) for i in range(PIVOTS)]
     pivots = shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
-    stars = (shared.join(pivots, "shingle").where("class_key <> b")
-             .select(F.col("class_key").alias("a"), "b").distinct())
-    groups = connected_components(_linked(stars, marks, named, width, percent))
+    own = F.struct("n", "class_key", "early")
+    low, high = F.least(own, "b"), F.greatest(own, "b")
+    stars = (shared.join(pivots, "shingle").select(low.alias("low"), high.alias("high"))
+             .where((F.col("low.class_key") != F.col("high.class_key")) & F.col("low.early") & (100 * F.col("low.n") >= percent * F.col("high.n")))
+             .select(F.col("low.class_key").alias("a"), F.col("high.class_key").alias("b")))
+    groups = connected_components(_linked(settled.union(stars).distinct(), marks, named, width, percent))
 
     folded = lambda i: reduce(Column.bitwiseXOR, [F.col("bits")[k] for k in range(i, BITMAP_WORDS, TILE_WORDS)])
-    labelled = stored(
-        shared.join(marks.select("class_key", "doc_id", "n", F.array(*map(folded, range(TILE_WORDS))).alias("bits")), "class_key")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("shingle", "class_key", "n", "bits", F.coalesce("component", "doc_id").alias("label")), "labelled-shingles")
+    labels = (marks.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("class_key", F.array(*map(folded, range(TILE_WORDS))).alias("bits"), F.coalesce("component", "doc_id").alias("label")))
+    labelled = stored(shared.join(labels, "class_key"), "labelled-shingles")
     mixed = labelled.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
     open_rows = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
     band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
-    home = open_rows.withColumn("band", band).alias("a")
-    guest = open_rows.withColumn("band", F.explode(F.array(band, band - 1))).alias("b")
+    home = open_rows.where("early").withColumn("band", F.explode(F.array(band, band + 1))).alias("a")
+    guest = open_rows.withColumn("band", band).alias("b")
     ordered = F.struct("a.n", "a.class_key") < F.struct("b.n", "b.class_key")
     crossing = (home.join(guest, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band"))
                           & (F.col("a.label") != F.col("b.label")) & ordered & _may_link(percent, TILE_WORDS))
