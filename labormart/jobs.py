@@ -320,7 +320,7 @@ def date_spine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def calendar_profile(spark: SparkSession, base: str) -> DataFrame:
-    return W.calendar_profile(W.calendar_full(spark))
+    return W.calendar_profile(calendar_full(spark, base))
 
 
 def stage_geography(spark: SparkSession, base: str) -> DataFrame:

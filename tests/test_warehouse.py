@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from labormart import jobs
 from labormart.operators.numbering import dense_number
 from labormart.plans import fact_reports as FR
 from labormart.plans import warehouse as W
@@ -147,3 +148,9 @@ def test_number_fact_rows_follow_first_facts(spark, data_dir):
     first = [tuple(r)[1:] for r in W.first_facts(t.labor_statistics).collect()]
     top = [tuple(r)[1:] for r in numbered.where("record_id <= 10").orderBy("record_id").collect()]
     assert first == top
+
+
+def test_calendar_profile_counts_the_loaded_calendar(spark, data_dir):
+    rows = {r["economic_period"]: r for r in jobs.calendar_profile(spark, str(data_dir / "sf0.001")).collect()}
+    assert sorted(r["record_count"] for r in rows.values()) == [365, 366, 435, 477, 549]
+    assert {(r["total_records"], r["holiday_count"]) for r in rows.values()} == {(2192, 18)}
