@@ -1,9 +1,9 @@
 """Benchmark items that leaked into training texts, exact or edited.
 
-Word trigrams of the items seed the search.  Only each item's rarer seeds count,
-as measured over the whole corpus, so function words don't call for alignments.
-Passages that share seeds with an item are aligned with it word by word
-(Smith-Waterman), which also scores copies with changed, lost and added words.
+Word trigrams of the items seed the search.  Passages that share enough seeds with
+an item are aligned with it word by word (Smith-Waterman), which also scores copies
+with changed, lost and added words.  They are found without the item's most frequent
+seeds, as measured over the whole corpus: one that shares enough has another, too.
 """
 
 from __future__ import annotations
@@ -96,13 +96,13 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_share: float = 0.5, min_seeds: int = 2, min_score: float = 0.4) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_seeds: int = 2, min_score: float = 0.4) -> DataFrame:
     """``(doc_id, item_id, score)`` of every text that holds a benchmark item.
 
     ``score`` is the best alignment score over the item's number of words: 1 for
-    an exact copy, and 0.4 or more is reported.  An item's seeds are the rarer
-    ``seed_share`` of its trigrams; a passage is aligned when it has ``min_seeds``
-    of them, or all if the item has fewer.  Equal items are all reported, repeated
+    an exact copy, and 0.4 or more is reported.  A passage is aligned when it has
+    ``min_seeds`` of the item's distinct trigrams, however frequent they are, or all
+    if the item has fewer.  Equal items are all reported, repeated
     rows once.  NULL, empty and blank texts hold nothing; items of under three
     words can't be told from chance and are never reported.
     """
@@ -110,12 +110,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_share: float = 0.5, m
     passages = stored(_passages(docs, _seed_filter(items)).withColumn("passage", F.monotonically_increasing_id()), "seeded-passages")
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
     found = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    of_item = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)))
-    rare = (items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(found, "seed", "left")
-            .withColumn("rank", F.percent_rank().over(of_item)).where(F.col("rank") <= seed_share)
-            .withColumn("needed", F.least(F.count("*").over(Window.partitionBy("item_id")), F.lit(min_seeds))))
-    pairs = (hits.join(rare, "seed").groupBy("passage", "item_id").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
-             .where("n >= needed").select("passage", "item_id"))
+    of_item = Window.partitionBy("item_id").orderBy(F.desc("n"), "seed")
+    # of any min_seeds seeds, one at least is not among the min_seeds - 1 most frequent
+    needed = F.least(F.size(F.array_distinct("seeds")), F.lit(min_seeds))
+    telling = (items.select("item_id", needed.alias("needed"), F.explode(F.array_distinct("seeds")).alias("seed")).join(found, "seed", "left")
+               .withColumn("rank", F.row_number().over(of_item)).where("rank >= needed"))
+    pairs = hits.join(telling, "seed").select("passage", "item_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +126,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_share: float = 0.5, m
                 score = align(arrays("words"), query) / np.array([len(q) for q in query])
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "item_id": part.column("item_id"), "score": score}).filter(pa.array(score >= min_score))
 
-    aligned = (pairs.join(passages.select("passage", "doc_id", "words"), "passage")
-               .join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
+    aligned = (pairs.join(passages.select("passage", "doc_id", "words", "seeds"), "passage")
+               .join(items.select("item_id", F.col("words").alias("item_words"), F.col("seeds").alias("item_seeds"), needed.alias("needed")), "item_id")
+               .where(F.size(F.array_intersect("seeds", "item_seeds")) >= F.col("needed"))
                .select("doc_id", "item_id", "words", "item_words").mapInArrow(run, "doc_id long, item_id long, score double"))
     return aligned.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
