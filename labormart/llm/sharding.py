@@ -53,19 +53,23 @@ def assign_shards(docs: DataFrame, shards: int = 16, groups_per_cell: int = 50_0
         F.monotonically_increasing_id().alias("row")), "row-sizes")
     totals = rows.agg(F.sum("size").alias("size"), F.count("*").alias("rows")).first()
     sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("rows")]
-    # a piece takes at most a 64th of a shard, if it has more than one row
-    limit = max(1, (totals["size"] or 0) // (64 * shards))
+    cells = max(1, totals["rows"] // groups_per_cell)
+    # a piece takes at most a 64th of a shard's share of one cell, if it has more than one row
+    limit = max(1, (totals["size"] or 0) // (64 * shards * cells))
     large = (rows.groupBy("group_key").agg(*sums).where((F.col("size") > limit) & (F.col("rows") > 1))
              .select("group_key", F.ceil(F.col("size") / limit).alias("pieces")))
     piece = F.coalesce(F.pmod(F.xxhash64("row"), F.col("pieces")), F.lit(0))
     pieces = rows.join(large, "group_key", "left").withColumn("piece", piece).drop("pieces")
 
+    def packed_cell(cell: pd.DataFrame) -> pd.DataFrame:
+        """Each cell begins with another shard, so that what is uneven doesn't add up."""
+        placed = pack(cell, shards)
+        return placed.assign(shard=(placed["shard"] + placed["cell"]) % shards)[["cell", "group_key", "piece", "rows", "shard", "start"]]
+
     groups = pieces.groupBy("group_key", "piece").agg(*sums)
-    cells = max(1, totals["rows"] // groups_per_cell)
     packed = stored(groups.withColumn("cell", F.pmod(F.xxhash64("group_key", "piece"), F.lit(cells)))
                     .groupBy("cell").applyInPandas(
-                        lambda cell: pack(cell, shards)[["cell", "group_key", "piece", "rows", "shard", "start"]],
-                        "cell long, group_key long, piece long, rows long, shard long, start long"), "packed-groups")
+                        packed_cell, "cell long, group_key long, piece long, rows long, shard long, start long"), "packed-groups")
     before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cell_starts = (packed.groupBy("shard", "cell").agg(F.sum("rows").alias("n"))
                    .select("shard", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("cell_start")))
