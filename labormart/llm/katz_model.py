@@ -1,8 +1,8 @@
 """A Katz backoff language model of word pairs, trained and applied in Spark.
 
-Frequent words (a vocabulary of bounded size) are classes of their own; all
-others share one class, in which each has its own share.  Pairs of classes are
-counted over the whole training part.  Good-Turing discounts take mass from pairs
+All pairs of words are counted over the whole training part.  Those of two frequent
+words (a vocabulary of bounded size, which every task has) have short keys; pairs with
+a rarer word are counted, and weighed, in tables joined by word.  Good-Turing discounts take mass from pairs
 seen up to five times, and each context passes it on to the pairs it never had
 through a backoff weight, so that the probabilities after any context sum to 1.
 
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labormart.llm.frequency import most_frequent
@@ -28,6 +28,8 @@ from labormart.llm.words import mix, text_slices, word_hashes
 
 END = np.uint64(1)
 RARE_WORD = np.uint64(1 << 63)  # marks keys of words among those of pairs
+RARE_PAIR = np.uint64(1 << 62)  # marks keys of pairs with a rare word
+ANY = np.uint64(2**64 - 1)  # stands for the second word where a key is that of a context
 STRETCH = 12 << 20
 DISCOUNTED = 5
 BLOCKS = "bucket long, size long, keys binary, other binary"
@@ -74,6 +76,10 @@ def _place(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == keys
 
 
+def _pair_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (mix(before * np.uint64(0x9E3779B97F4A7C15) + after) >> np.uint64(2)) | RARE_PAIR
+
+
 class Vocabulary(NamedTuple):
     """The frequent words by hash, their counts, and totals over all training tokens."""
     words: np.ndarray
@@ -83,7 +89,7 @@ class Vocabulary(NamedTuple):
 
     @property
     def rest(self) -> int:
-        """Count of the shared class: its tokens, and one for each of its words and for all unknown ones."""
+        """Count of all other words: their tokens, and one for each of them and for all unknown ones."""
         return self.total - int(self.counts.sum()) + self.distinct - len(self.counts) + 1
 
     @property
@@ -91,32 +97,40 @@ class Vocabulary(NamedTuple):
         return self.total + self.distinct + 1
 
     def priors(self) -> np.ndarray:
-        """Log10 probability of each class without context, the shared class last."""
+        """Log10 probability of each frequent word without context, that of all others last."""
         return np.log10(np.append(self.counts + 1, self.rest) / self.mass)
 
     def pairs(self, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: its class, that of the one before (an end, for the first), and their key."""
+        """Of each token: its code, that of the one before (an end, for the first), and their key.
+        The code of a frequent word is its place in the vocabulary, that of a rare one its hash."""
+        codes = self._codes(found)
+        before = np.roll(codes, 1)
+        before[bounds[:-1]] = self._codes(np.array([END]))
+        size = np.uint64(len(self.words))
+        return codes, before, np.where((codes < size) & (before < size), before * (size + np.uint64(1)) + codes, _pair_key(before, codes))
+
+    def _codes(self, found: np.ndarray) -> np.ndarray:
         at, known = _place(self.words, found)
-        classes = np.where(known, at, len(self.words))
-        before = np.roll(classes, 1)
-        before[bounds[:-1]] = _place(self.words, np.array([END]))[0]
-        return classes, before, before.astype(np.uint64) * np.uint64(len(self.words) + 1) + classes.astype(np.uint64)
+        return np.where(known, at.astype(np.uint64), found)
 
 
 class Contexts(NamedTuple):
-    """For each class as context: what its pairs' counts are divided by, and its log10 backoff weight."""
+    """For each frequent word as context: what its pairs' counts are divided by, and its log10 backoff weight."""
     divisor: np.ndarray
     backoff: np.ndarray
 
 
 def _count(texts: DataFrame, buckets: int, vocabulary=None) -> DataFrame:
-    """``(key, n)``: how often the texts have each word or, with a vocabulary, each pair of classes."""
+    """``(key, n)``: how often the texts have each word or, with a vocabulary, each pair of frequent words."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in (s for batch in batches for s in text_slices(batch, limit=STRETCH)):
             found = []
             for piece in text_slices(stretch):
                 keys, bounds = tokens(piece.column("text"))
-                found.append(keys if vocabulary is None else vocabulary.value.pairs(keys, bounds)[2])
+                if vocabulary is not None:
+                    keys = vocabulary.value.pairs(keys, bounds)[2]
+                    keys = keys[keys < RARE_PAIR]
+                found.append(keys)
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch(_blocks(keys, counts.astype(np.uint32), buckets))
 
@@ -128,6 +142,22 @@ def _count(texts: DataFrame, buckets: int, vocabulary=None) -> DataFrame:
     return texts.mapInArrow(blocks, BLOCKS).groupBy("bucket").applyInArrow(merge, "key long, n long")
 
 
+def _count_rare(texts: DataFrame, vocabulary) -> DataFrame:
+    """``(before, after, n)``: how often the texts have each pair with a rare word, by the words' codes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (s for batch in batches for s in text_slices(batch, limit=STRETCH)):
+            found = []
+            for piece in text_slices(stretch):
+                after, before, keys = vocabulary.value.pairs(*tokens(piece.column("text")))
+                rare = keys >= RARE_PAIR
+                found.append((keys[rare], before[rare], after[rare]))
+            keys, before, after = map(np.concatenate, zip(*found))
+            _, at, n = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.record_batch({"before": before[at].view(np.int64), "after": after[at].view(np.int64), "n": n})
+
+    return texts.mapInArrow(run, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
 def discounts(seen: dict[int, int]) -> np.ndarray:
     """Good-Turing factors by count: 1 to 5, then 1 for all higher ones (0 is unused).
 
@@ -143,7 +173,7 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def weigh_contexts(pairs: DataFrame, priors: np.ndarray, factors: np.ndarray) -> Contexts:
+def weigh_contexts(pairs: DataFrame, rare_pairs: DataFrame, priors: np.ndarray, factors: np.ndarray) -> Contexts:
     """One count more than a context has keeps some mass for pairs it never had."""
     classes = len(priors)
 
@@ -152,7 +182,8 @@ def weigh_contexts(pairs: DataFrame, priors: np.ndarray, factors: np.ndarray) ->
             keys, n = (batch.column(c).to_numpy() for c in ("key", "n"))
             yield pa.record_batch({"context": keys // classes, "n": n, "kept": n * factors[np.minimum(n, DISCOUNTED + 1)], "prior": 10 ** priors[keys % classes]})
 
-    sums = (pairs.select("key", "n").mapInArrow(parts, "context long, n long, kept double, prior double").groupBy("context")
+    sums = (pairs.select("key", "n").mapInArrow(parts, "context long, n long, kept double, prior double")
+            .unionByName(rare_pairs.select(F.col("before").alias("context"), "n", "kept", "prior")).groupBy("context")
             .agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("prior").alias("prior")).toArrow())
     at, n, kept, prior = (sums[c].to_numpy() for c in ("context", "n", "kept", "prior"))
     divisor, backoff = np.ones(classes), np.zeros(classes)
@@ -162,6 +193,20 @@ def weigh_contexts(pairs: DataFrame, priors: np.ndarray, factors: np.ndarray) ->
     return Contexts(divisor, backoff)
 
 
+def _rare_gains(weighed: DataFrame, frequent: Column) -> DataFrame:
+    """``(before, after, gain)`` of pairs with a rare word.  Where the first is rare, its
+    backoff weight is taken off, and follows in a row of its own; it has few pairs."""
+    gain = F.log10(F.col("kept") / F.col("prior"))
+    backoff = F.log10((1 - F.col("kept") / (F.col("n") + 1)) / F.greatest(1 - F.col("prior"), F.lit(1e-12)))
+    contexts = (weighed.where(~frequent).groupBy("before")
+                .agg(*[F.sum(c).alias(c) for c in ("n", "kept", "prior")], F.collect_list(F.struct("after", gain.alias("gain"))).alias("pairs"))
+                .select("before", "pairs", backoff.alias("backoff"), F.log10(F.col("n") + 1).alias("divisor")))
+    pairs = F.transform("pairs", lambda p: F.struct(p["after"].alias("after"), (p["gain"] - F.col("divisor") - F.col("backoff")).alias("gain")))
+    own = F.array(F.struct(F.lit(-1).cast("long").alias("after"), F.col("backoff").alias("gain")))
+    return (contexts.select("before", F.inline(F.concat(pairs, own)))
+            .unionByName(weighed.where(frequent).select("before", "after", gain.alias("gain"))))
+
+
 def gains(keys: np.ndarray, n: np.ndarray, priors: np.ndarray, contexts: Contexts, factors: np.ndarray) -> np.ndarray:
     """How far the log10 probability of a seen pair is above that of backing off."""
     before, after = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(len(priors))))
@@ -190,9 +235,23 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
 
     buckets = max(partitions, -(-total // tokens_per_bucket))
     pairs = stored(_count(training, buckets, vocabulary), "pair-counts")
-    few = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()
+    rare = counted.where(F.col("n") < int(frequent.counts.min())) if len(frequent.counts) else counted
+    rare_pairs = stored(_count_rare(training, vocabulary), "rare-pair-counts")
+    few = pairs.select("n").unionByName(rare_pairs.select("n")).where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()
     factors, priors = discounts({r["n"]: r["pairs"] for r in few}), frequent.priors()
-    contexts = weigh_contexts(pairs, priors, factors)
+
+    def with_priors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = vocabulary.value.counts[batch.column("after").to_numpy()]
+            yield pa.record_batch({**{c: batch.column(c) for c in ("before", "after", "n")}, "after_n": counts})
+
+    is_frequent = lambda word: F.col(word).between(0, len(frequent.words) - 1)
+    after_rare = rare_pairs.where(~is_frequent("after")).join(rare.select(F.col("key").alias("after"), F.col("n").alias("after_n")), "after")
+    after_frequent = rare_pairs.where(is_frequent("after")).mapInArrow(with_priors, "before long, after long, n long, after_n long")
+    factor = F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]]), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+    weighed = stored(after_rare.unionByName(after_frequent).select(
+        "before", "after", "n", (F.col("n") * factor).alias("kept"), ((F.col("after_n") + 1) / F.lit(float(frequent.mass))).alias("prior")), "rare-pairs")
+    contexts = weigh_contexts(pairs, weighed.where(is_frequent("before")), priors, factors)
     common, common_n = most_frequent(pairs, frequent_pairs)
     model = spark.sparkContext.broadcast((priors, contexts, factors, common, gains(common, common_n, priors, contexts, factors)))
 
@@ -204,15 +263,16 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
             wanted, owners, sums, first = [], [], [], 0
             for piece in text_slices(stretch):
                 found, bounds = tokens(piece.column("text"))
-                after, before, keys = words.pairs(found, bounds)
+                after_code, before_code, keys = words.pairs(found, bounds)
+                after, before = (np.minimum(x, np.uint64(len(words.words))).astype(np.int64) for x in (after_code, before_code))
                 at, seen = _place(common, keys)
-                rare = after == len(words.words)
+                rare, after_rare = after == len(words.words), before == len(words.words)
                 score = contexts.backoff[before] + priors[after] + np.where(seen, gain[at] if len(gain) else 0, 0) - np.where(rare, np.log10(words.rest), 0)
                 base = np.where(rare, -np.log10(words.mass), priors[after])
                 sums.append([np.diff(bounds)] + [np.add.reduceat(x, bounds[:-1]) for x in ((~rare).astype(np.int64), base, score)])
                 text = np.repeat(np.arange(first, first + piece.num_rows, dtype=np.uint32), np.diff(bounds))
-                wanted += [keys[~seen], found[rare] | RARE_WORD]
-                owners += [text[~seen], text[rare]]
+                wanted += [keys[~seen], found[rare] | RARE_WORD, _pair_key(before_code[after_rare], ANY)]
+                owners += [text[~seen], text[rare], text[after_rare]]
                 first += piece.num_rows
             keys, text = np.concatenate(wanted), np.concatenate(owners)
             order = np.argsort(keys, kind="stable")
@@ -229,6 +289,17 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
             order = np.argsort(keys)
             yield pa.record_batch(_blocks(keys[order], np.minimum(batch.column("n").to_numpy()[order], 2**32 - 1).astype(np.uint32), buckets))
 
+    def rare_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gains are final here, and take the place of counts."""
+        contexts = model.value[1]
+        for batch in batches:
+            before, after = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after"))
+            place = np.minimum(before, np.uint64(len(contexts.divisor) - 1)).astype(np.int64)
+            gain = batch.column("gain").to_numpy() - np.log10(contexts.divisor[place]) - contexts.backoff[place]
+            keys = _pair_key(before, after)
+            order = np.argsort(keys)
+            yield pa.record_batch(_blocks(keys[order], gain[order].astype(np.float32).view(np.uint32), buckets))
+
     def look_up(texts: pa.Table, table: pa.Table) -> pa.Table:
         """For each block, what its pairs and rare words add to each text of the stretch."""
         priors, contexts, factors, _, _ = model.value
@@ -236,9 +307,10 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
         known = [_opened(row) for row in table.to_pylist()] or [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
         keys, n = (np.concatenate(x) for x in zip(*known))
         order = np.argsort(keys)
-        keys, n = keys[order], n[order].astype(np.int64)
-        word = keys >= RARE_WORD
-        gain = np.append(gains(keys[~word], n[~word], priors, contexts, factors), np.log10(n[word] + 1))
+        keys, n = keys[order], n[order]
+        pairs, words = np.searchsorted(keys, np.array([RARE_PAIR, RARE_WORD]))
+        gain = np.concatenate([gains(keys[:pairs], n[:pairs].astype(np.int64), priors, contexts, factors),
+                               n[pairs:words].view(np.float32), np.log10(n[words:] + 1.0)])
         for row in texts.filter(texts.column("keys").is_valid()).select(["stretch", "size", "keys", "other"]).to_pylist():
             wanted, text = _opened(row)
             at, seen = _place(keys, wanted)
@@ -256,9 +328,9 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
                 total[:len(part)] += part.values.to_numpy()
         return pa.table({"doc_id": pa.array(texts["doc_id"], pa.int64()), "held_out": texts["held_out"], "n_tokens": texts["n_tokens"]} | sums)
 
-    rare = counted.where(F.col("n") < int(frequent.counts.min())) if len(frequent.counts) else counted
     rare_words = rare.select(F.col("key").bitwiseOR(F.lit(-(1 << 63))).alias("key"), "n")
-    table = pairs.select("key", "n").unionByName(rare_words).mapInArrow(entries, BLOCKS)
+    table = pairs.select("key", "n").unionByName(rare_words).mapInArrow(entries, BLOCKS).unionByName(
+        _rare_gains(weighed, is_frequent("before")).mapInArrow(rare_entries, BLOCKS))
     parts = docs.mapInArrow(scan, ", ".join(f"{name} {kind}" for name, (kind, _) in ROW.items()))
     sums = parts.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(look_up, ", ".join(f"{name} {ROW[name][0]}" for name in SUMS))
     scored = sums.groupBy("stretch").applyInArrow(
