@@ -136,14 +136,13 @@ def trend_clusters(monthly: DataFrame, k: int = 5, seed: int = 42, max_iter: int
     center_rows = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centers)],
                                         "prediction int, center array<double>")
     from pyspark.ml.functions import vector_to_array
-    joined = assigned.join(F.broadcast(center_rows), "prediction")
+    sizes = assigned.groupBy("prediction").agg(F.count("*").alias("cluster_size"))
+    joined = assigned.join(F.broadcast(center_rows), "prediction").join(F.broadcast(sizes), "prediction")
     sq = F.aggregate(F.zip_with(vector_to_array("features"), "center", lambda a, b: (a - b) * (a - b)),
                      F.lit(0.0), lambda acc, x: acc + x)
-    sizes = Window.partitionBy("prediction")
     return joined.select("geography_key", F.col("prediction").alias("cluster"),
                          F.sqrt(sq).alias("distance"),
-                         F.count("*").over(sizes).alias("cluster_size"),
-                         "months_observed", "mean_rate")
+                         "cluster_size", "months_observed", "mean_rate")
 
 
 def _lagged(monthly: DataFrame) -> DataFrame:
