@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labormart.llm import decontamination, jaccard_join, katz_model, personal_data, quality_rules, secret_scan, segment_sampling, sharding, url_rules, warc_zip
+from labormart.llm import decontamination, jaccard_join, katz_model, personal_data, quality_rules, quality_trees, secret_scan, segment_sampling, sharding, url_rules, warc_zip, whitening
 from labormart.llm.storage import stored
 from labormart.session import fresh_output_dir
 
@@ -73,3 +73,21 @@ def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
     """Two distinct segmentations of every document.  The vocabulary is read from
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
     return segment_sampling.sample_segmentations(_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding, one a row."""
+    vectors = _table(spark, base, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained()[:4]]).cast("array<double>")
+    return (whitening.whiten(vectors, model, components=4)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, "place").alias("explained"), F.lit(model.identity_error(4)).alias("identity_error")))
+
+
+def learned_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document; one in five is held out of training."""
+    docs = _table(spark, base, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    scores = quality_trees.score_quality(docs, _table(spark, base, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
