@@ -126,8 +126,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: str = "held_out"
     of good quality, from 0 to 1, for every row of ``docs``.
 
     Trees are learned from rows of ``labels`` (``doc_id``, ``quality`` 0 or 1) whose
-    document isn't held out: all of them, or ``training_rows`` chosen by a hash of
-    the id if there are more.  Only texts are used for a score.  A document with
+    document isn't held out: all of them, or about ``training_rows`` chosen by a hash
+    of the id if there are more.  Only texts are used for a score.  A document with
     several labels counts once for each; a NULL label, and a NULL in ``held_out``,
     keep a row from training.  NULL texts count as empty; repeated rows each
     get the same score.
@@ -143,8 +143,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: str = "held_out"
     kind = dict(kept.dtypes)["doc_id"]
     measures = stored(kept.mapInArrow(measured, f"doc_id {kind}, `{held_out}` boolean, statistics array<float>"), "text-statistics")
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    sample = (measures.where(~F.col(held_out)).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("statistics", "quality").toArrow())
+    training = measures.where(~F.col(held_out)).join(known, "doc_id")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, training.count()))) < training_rows
+    sample = training.where(chosen).select("statistics", "quality").toArrow()
     statistics = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     model = grow_trees(statistics, sample["quality"].to_numpy())
 
