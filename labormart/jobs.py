@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the landed
 tables, reads what it needs, runs a plan and returns a DataFrame.
 
-Jobs with a load step (writing a fact, a dimension, a published star) write
-to a fresh folder under the session's output root (see
-:mod:`labormart.session`) and return what they wrote, read back.
+Jobs with a load step (writing a fact, a dimension, a published star) replace
+the previous load, which later jobs find under the job's name with
+:func:`loaded`, and return what they wrote, read back.  Exports and layouts go to
+a fresh folder under the session's output root (see :mod:`labormart.session`).
 """
 
 from __future__ import annotations
@@ -14,20 +15,29 @@ from pyspark.sql import functions as F
 from labormart.plans import county_reports as CR
 from labormart.plans import employment as E
 from labormart.plans import fact_reports as FR
+from labormart.plans import sector_history as H
 from labormart.plans import sector_reports as SR
 from labormart.plans import series_reports as SE
 from labormart.plans import unemployment as U
 from labormart.plans import warehouse as W
-from labormart.session import fresh_output_dir
+from labormart.session import fresh_output_dir, table_dir
 from labormart.sources.tables import Tables
+from labormart.sources.versions import publish, read_version
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(path)
+def loaded(spark: SparkSession, name: str, table: str = "rows") -> DataFrame | None:
+    """What the job called ``name`` loaded last, or None before its first load."""
+    return read_version(spark, table_dir(spark, name), table)
+
+
+def _load(spark: SparkSession, name: str, rows: DataFrame, **others: DataFrame) -> DataFrame:
+    """Replace the tables of one job together; returns ``rows`` as loaded."""
+    publish(spark, table_dir(spark, name), {"rows": rows, **others})
+    return loaded(spark, name)
 
 
 # ------------------------------------------------------ sector employment
@@ -35,10 +45,7 @@ def industry_employment_fact(spark: SparkSession, base: str) -> DataFrame:
     """Statewide monthly sector fact; writes the fact (overwriting) and the
     rejected-file report, and returns the written fact."""
     fact, rejects = E.industry_employment_fact(_t(spark, base).qcew_area_rows)
-    out = fresh_output_dir(spark, "industry_employment_fact")
-    _write(fact, f"{out}/fact")
-    _write(rejects, f"{out}/rejected_slices")
-    return spark.read.parquet(f"{out}/fact")
+    return _load(spark, "industry_employment_fact", fact, rejected_slices=rejects)
 
 
 def statewide_fact(spark: SparkSession, base: str) -> DataFrame:
@@ -48,14 +55,7 @@ def statewide_fact(spark: SparkSession, base: str) -> DataFrame:
 
 def county_industry_employment_fact(spark: SparkSession, base: str) -> DataFrame:
     fact, rejects = E.county_industry_employment_fact(_t(spark, base).qcew_area_rows)
-    out = fresh_output_dir(spark, "county_industry_employment_fact")
-    _write(fact, f"{out}/fact")
-    _write(rejects, f"{out}/rejected_slices")
-    return spark.read.parquet(f"{out}/fact")
-
-
-def skip_bad_slices(spark: SparkSession, base: str) -> DataFrame:
-    return E.industry_employment_fact(_t(spark, base).qcew_area_rows)[1]
+    return _load(spark, "county_industry_employment_fact", fact, rejected_slices=rejects)
 
 
 def scan_csv_slices(spark: SparkSession, base: str) -> DataFrame:
@@ -144,19 +144,14 @@ def county_unemployment_fact(spark: SparkSession, base: str) -> DataFrame:
     """County fact; writes it (overwriting) with its load summary."""
     series, area, measure, data, gaz = _laus(spark, base)
     fact = U.county_unemployment_fact(series, area, measure, data, gaz)
-    out = fresh_output_dir(spark, "county_unemployment_fact")
-    _write(fact, f"{out}/fact")
-    written = spark.read.parquet(f"{out}/fact")
-    summary = U.county_load_summary(written, U.choose_county_series(series, area, measure))
-    _write(summary, f"{out}/load_summary")
+    written = _load(spark, "county_unemployment_fact", fact)
+    _load(spark, "county_load_summary", U.county_load_summary(written, U.choose_county_series(series, area, measure)))
     return written
 
 
 def county_dimension(spark: SparkSession, base: str) -> DataFrame:
     dim = U.county_dimension(_t(spark, base).county_gazetteer)
-    out = fresh_output_dir(spark, "county_dimension")
-    _write(dim, out)
-    return spark.read.parquet(out)
+    return _load(spark, "county_dimension", dim)
 
 
 def county_load_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -301,8 +296,7 @@ def _star_inputs(spark: SparkSession, base: str):
 
 
 def _calendar_job(spark: SparkSession, base: str, name: str, calendar: DataFrame) -> DataFrame:
-    missing = W.missing_dates(calendar, _t(spark, base).labor_statistics)
-    _write(missing, fresh_output_dir(spark, f"{name}_missing_dates"))
+    _load(spark, f"{name}_missing_dates", W.missing_dates(calendar, _t(spark, base).labor_statistics))
     return calendar
 
 
@@ -324,28 +318,19 @@ def calendar_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_geography(spark: SparkSession, base: str) -> DataFrame:
-    dim = W.stage_geography(_t(spark, base).geo_staging)
-    out = fresh_output_dir(spark, "stage_geography")
-    _write(dim, out)
-    return spark.read.parquet(out)
+    return _load(spark, "stage_geography", W.stage_geography(_t(spark, base).geo_staging))
 
 
 def stage_demographics(spark: SparkSession, base: str) -> DataFrame:
-    dim = W.stage_demographics(_t(spark, base).demo_staging)
-    out = fresh_output_dir(spark, "stage_demographics")
-    _write(dim, out)
-    written = spark.read.parquet(out)
-    if W.demographics_load_errors(written).limit(1).count():
+    staging = _t(spark, base).demo_staging
+    if W.demographics_load_errors(staging).limit(1).count():
         raise W.LoadRejected("demographic rows without age group or gender")
-    return written
+    return _load(spark, "stage_demographics", W.stage_demographics(staging))
 
 
 def stage_industry(spark: SparkSession, base: str) -> DataFrame:
     dim, quarantine = W.stage_industry(_t(spark, base).industry_staging)
-    out = fresh_output_dir(spark, "stage_industry")
-    _write(quarantine, f"{out}/quarantine")
-    _write(dim, f"{out}/dim")
-    return spark.read.parquet(f"{out}/dim")
+    return _load(spark, "stage_industry", dim, quarantine=quarantine)
 
 
 def _candidate(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -353,8 +338,8 @@ def _candidate(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def build_star(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_output_dir(spark, "star")
-    return W.publish_star(spark, _candidate(spark, base), root)
+    """Validate the star and publish it in place of the previous one, or leave that."""
+    return W.publish_star(spark, _candidate(spark, base), table_dir(spark, "star"))
 
 
 def check_row_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -453,12 +438,17 @@ def merge_revised_slices(spark: SparkSession, base: str) -> DataFrame:
     fact; the result reflects each file's latest landing."""
     from labormart.plans import merge as M
     rows = _t(spark, base).qcew_area_rows
-    path = fresh_output_dir(spark, "sector_fact_by_file")
-    M.merge_landings(spark, E.first_landings(rows), path)
+    path = table_dir(spark, "sector_fact_by_file")
+    M.merge_landings(spark, E.first_landings(rows), path, anew=True)
     M.merge_landings(spark, rows, path)
     return M.read_merged(spark, path)
 
 
+def sector_fact_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value of the sector fact with the time in which it held, from all landings."""
+    return _load(spark, "sector_fact_history", H.sector_fact_history(_t(spark, base).qcew_area_rows))
+
+
 def export_fact_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the sector fact as a headed CSV folder and read it back as text."""
     from labormart.sources.sinks import export_csv, read_csv_text

@@ -249,6 +249,15 @@ def rejected_files(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("slice_file", "reason", "row_count")
 
 
+def landing_fact_rows(sliced: DataFrame) -> DataFrame:
+    """Monthly rows of accepted files from rows that :func:`select_slices` gave,
+    with ``slice_file`` as what tells one file, or one landing, from another."""
+    parsed = parse_rows(sliced, STATE_LEVEL)
+    monthly = monthly_sector_rows(sector_rows(parsed, judge_files(parsed)))
+    return monthly.select("slice_file", file_order().alias("file_order"), "date_id", "state_code",
+                          "naics_code", F.col("level").alias("employment_count"))
+
+
 def slice_fact_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Monthly fact rows per statewide file *before* the cross-file
     keep-first, with ``slice_file`` and ``line_no``; used by incremental and

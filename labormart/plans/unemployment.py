@@ -69,18 +69,19 @@ def choose_county_series(series: DataFrame, area: DataFrame, measure: DataFrame)
 
 
 def observations(data: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
-                 months_only: bool = False) -> DataFrame:
+                 months_only: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Trimmed observations in the year span with a monthly period
     (``M01``-``M12``, plus ``M13`` unless ``months_only``), with ``year``,
-    ``month``, ``date_id`` (``yyyyMM``) and a numeric ``value`` or NULL."""
+    ``month``, ``date_id`` (``yyyyMM``), a numeric ``value`` or NULL, and the
+    columns named in ``also``."""
     d = trimmed(data)
     year = whole_number("year")
     pattern = r"^M(0[1-9]|1[0-2])$" if months_only else r"^M[0-9]{2}$"
-    d = d.select("series_id", year.alias("year"), "period", real_number("value").alias("value"))
+    d = d.select("series_id", year.alias("year"), "period", real_number("value").alias("value"), *also)
     d = d.where(F.col("year").between(first_year, last_year) & F.col("period").rlike(pattern))
     month = F.substring("period", 2, 2).cast("int")
     return d.select("series_id", "year", month.alias("month"),
-                    (F.col("year") * 100 + month).cast("int").alias("date_id"), "value")
+                    (F.col("year") * 100 + month).cast("int").alias("date_id"), "value", *also)
 
 
 def pivot_county_measures(series: DataFrame, area: DataFrame, measure: DataFrame,
@@ -93,8 +94,12 @@ def pivot_county_measures(series: DataFrame, area: DataFrame, measure: DataFrame
     """
     chosen = choose_county_series(series, area, measure).select("series_id", "geoid",
                                                                  "measure_name")
-    obs = observations(data).where(F.col("value").isNotNull())
-    joined = obs.join(chosen, "series_id")
+    return pivot_observations(observations(data), chosen)
+
+
+def pivot_observations(obs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The wide rows of observations (``series_id, date_id, value``) and series."""
+    joined = obs.where(F.col("value").isNotNull()).join(chosen, "series_id")
     pivoted = (joined.groupBy("geoid", "date_id")
                .pivot("measure_name", MEASURES)
                .agg(F.min(F.struct("series_id", "value"))))

@@ -13,15 +13,12 @@ leaves the previous version in place.
 
 from __future__ import annotations
 
-import datetime
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labormart.functions import dates as D
 from labormart.operators.numbering import dense_number
+from labormart.sources.versions import publish, read_version
 
 FULL_START, FULL_END = "2019-01-01", "2024-12-31"
 BASIC_START, BASIC_END = "2024-01-01", "2025-12-31"
@@ -158,7 +155,7 @@ def stage_demographics(demo: DataFrame) -> DataFrame:
 
 def demographics_load_errors(staged: DataFrame) -> DataFrame:
     """Rows that fail the demographic load (NULL age group or gender)."""
-    return staged.where(F.col("age_group").isNull() | F.col("gender").isNull())
+    return staged.where(blank_to_null("age_group").isNull() | blank_to_null("gender").isNull())
 
 
 def stage_industry(ind: DataFrame, max_name: int = 128) -> tuple[DataFrame, DataFrame]:
@@ -244,8 +241,7 @@ def candidate_star(spark: SparkSession, geo: DataFrame, demo: DataFrame, ind: Da
                    facts: DataFrame) -> dict[str, DataFrame]:
     tables = {"dim_date": calendar_full(spark)}
     tables.update(canonical_dimensions(geo, demo, ind))
-    fact = number_fact_rows(facts).select("*", load_time().alias("created_date"))
-    tables["unemployment_statistics"] = fact
+    tables["unemployment_statistics"] = facts.select(*FACT_COLUMNS, load_time().alias("created_date"))
     return tables
 
 
@@ -304,7 +300,8 @@ def check_row_rules(tables: dict[str, DataFrame]) -> DataFrame:
     every rule is a conditional count in a single aggregate)."""
     parts = []
     for table, df in tables.items():
-        flags = _rule_flags(table)
+        # facts get their record numbers only when they are loaded
+        flags = [flag for flag in _rule_flags(table) if flag[1] in df.columns]
         if not flags:
             continue
         counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_{i}")
@@ -378,37 +375,22 @@ def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def publish_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Validate the candidate star and publish it as one version, or not at all.
 
-    The five tables are written to ``root/versions/<id>/`` and a small
-    ``root/current`` marker naming that version is written last; readers
-    resolve the marker (:func:`read_published`).  With any violation nothing
-    is written and the marker keeps naming the previous version.
+    All five tables become visible together (see :mod:`labormart.sources.versions`).
+    With any violation nothing is written and readers keep the previous version.
+    Facts are numbered only once they have passed.
     Returns ``table_name, candidate_rows, violations, published``.
     """
-    report = star_violations(tables).cache()
-    clean = report.agg(F.sum("violations").alias("v")).first()["v"] == 0
+    report = star_violations(tables).collect()  # one row per table
+    clean = not any(row["violations"] for row in report)
     if clean:
-        version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + \
-            "-" + uuid.uuid4().hex[:8]
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{root}/versions/{version}/{name}")
-        marker = spark.createDataFrame([(version, json.dumps(sorted(tables)))],
-                                       "version string, tables string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{root}/current")
-    out = report.select("table_name", "candidate_rows", "violations",
-                        F.lit(bool(clean)).alias("published"))
-    return out
-
-
-def published_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        row = spark.read.json(f"{root}/current").first()
-    except Exception:
-        return None
-    return row["version"] if row else None
+        fact = number_fact_rows(tables["unemployment_statistics"]).select("*", load_time().alias("created_date"))
+        publish(spark, root, {**tables, "unemployment_statistics": fact})
+    return spark.createDataFrame([(*row, clean) for row in report],
+                                 "table_name string, candidate_rows long, violations long, published boolean")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    version = published_version(spark, root)
-    if version is None:
+    found = read_version(spark, root, table)
+    if found is None:
         raise FileNotFoundError(f"no published star under {root}")
-    return spark.read.parquet(f"{root}/versions/{version}/{table}")
+    return found

@@ -98,9 +98,15 @@ def output_root(spark: SparkSession) -> str:
     return folder
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The place under the output root where a table is kept from load to load
+    (see :mod:`labormart.sources.versions`)."""
+    return f"{output_root(spark).rstrip('/')}/tables/{name}"
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the output root for one run of one job."""
     return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "output_root", "fresh_output_dir"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "output_root", "table_dir", "fresh_output_dir"]

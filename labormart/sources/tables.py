@@ -42,6 +42,8 @@ LAUS_MEASURE = T.StructType(_text("measure_code", "measure_text"))
 LAUS_AREA = T.StructType(_text("area_type_code", "area_code", "area_text", "display_level",
                                "selectable", "sort_sequence"))
 LAUS_DATA = T.StructType(_text("series_id", "year", "period", "value", "footnote_codes"))
+LAUS_RELEASES = T.StructType([*LAUS_DATA.fields, T.StructField("landed_at", T.TimestampType(), True)])
+SLICE_MANIFEST = T.StructType([*_text("slice_file", "area_fips"), T.StructField("line_count", T.LongType(), True)])
 GAZETTEER = T.StructType(_text("GEOID", "USPS", "NAME", "ALAND", "AWATER", "ALAND_SQMI",
                                "AWATER_SQMI", "INTPTLAT", "INTPTLONG"))
 
@@ -78,6 +80,8 @@ SCHEMAS = {
     "laus_measure": LAUS_MEASURE,
     "laus_area": LAUS_AREA,
     "laus_county_data": LAUS_DATA,
+    "laus_county_releases": LAUS_RELEASES,
+    "slice_manifest": SLICE_MANIFEST,
     "county_gazetteer": GAZETTEER,
     "geo_staging": GEO_STAGING,
     "demo_staging": DEMO_STAGING,

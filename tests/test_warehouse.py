@@ -81,9 +81,10 @@ def test_bad_star_is_not_published(spark, data_dir, tmp_path):
     rows = {r.table_name: r for r in report.collect()}
     assert set(rows) == {"dim_date", "dim_geography", "dim_demographics", "dim_industry",
                          "unemployment_statistics"}
-    if any(r.violations for r in rows.values()):
-        assert not any(r.published for r in rows.values())
-        assert W.published_version(spark, str(tmp_path)) is None
+    assert rows["unemployment_statistics"].violations > 0
+    assert not any(r.published for r in rows.values())
+    with pytest.raises(FileNotFoundError):
+        W.read_published(spark, str(tmp_path), "dim_date")
 
 
 def test_clean_star_is_published_whole(spark, tmp_path):
@@ -99,6 +100,10 @@ def test_clean_star_is_published_whole(spark, tmp_path):
     report = W.publish_star(spark, W.candidate_star(spark, geo, demo, ind, facts), str(tmp_path))
     assert all(r.published and r.violations == 0 for r in report.collect())
     assert W.read_published(spark, str(tmp_path), "unemployment_statistics").count() == 1
+    # a bad build leaves the published star as it is
+    bad = W.candidate_star(spark, geo, demo, ind, facts.withColumn("industry_id", F.lit("I2")))
+    assert not any(r.published for r in W.publish_star(spark, bad, str(tmp_path)).collect())
+    assert [r.industry_id for r in W.read_published(spark, str(tmp_path), "unemployment_statistics").collect()] == ["I1"]
 
 
 W_GEO_SCHEMA = ("geography_id string, country string, state_code string, state_name string, "
