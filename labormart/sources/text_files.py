@@ -1,58 +1,111 @@
-"""Delimited metadata text files whose encoding is not known in advance.
-
-Published series, measure and area lists are tab-separated text, mostly
-UTF-8, but some files arrive in Latin-1.  The rule is per file: a file is
-read as UTF-8 when every byte of it is valid UTF-8, and otherwise the
-whole file is reread as Latin-1 (never a mix of encodings within a file).
-
-The scan reads every file once as Latin-1, which maps each byte to one
-character and so loses nothing; the original bytes of every field are then
-``encode(field, 'ISO-8859-1')``.  One aggregation per file decides whether
-all of its bytes are valid UTF-8; that per-file verdict (one row per input
-file, so bounded by the file listing the driver already holds) is joined
-back by broadcast, and each field is turned into text with the chosen
-encoding.  Everything stays in JVM expressions: no Python per row, and no
-file is read whole into one task beyond its own splits.
+"""Raw delimited files with a header line, read by column name.
+
+Files of one kind can differ in the order, case and padding of their headers, and in
+encoding.  So each file's values go by its own header, and a file is taken as
+UTF-8 only if every line of it is valid, else as Latin-1.  A file that lacks a needed
+column is reported, and none of its rows are loaded.
+
+Spark splits large files over tasks.  A first pass finds one small row per split:
+its first line and its number of lines, which give every file its header and every
+line its number.  Both passes belong to one query, which splits the files alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labormart.functions.parsing import strip
+from labormart.session import table_dir
+from labormart.sources.tables import LAUS_AREA, LAUS_DATA, LAUS_MEASURE, LAUS_SERIES, QCEW_ROWS
+from labormart.sources.versions import publish, read_version
+
 LATIN1 = "ISO-8859-1"
+QUARTERLY_COLUMNS = [c for c in QCEW_ROWS.fieldNames() if c not in ("slice_file", "line_no", "landed_at")]
+NEEDED_QUARTERLY = ["area_fips", "own_code", "industry_code", "agglvl_code", "year", "qtr", "disclosure_code", "month1_emplvl",
+                    "month2_emplvl", "month3_emplvl", "total_qtrly_wages", "avg_wkly_wage"]
+SERIES_TABLES = {"laus_series": LAUS_SERIES, "laus_measure": LAUS_MEASURE, "laus_area": LAUS_AREA, "laus_county_data": LAUS_DATA}
+
 
+def _tab_fields(line: Column) -> Column:
+    return F.split(line, "\t", -1)
 
-def read_tab_text(spark: SparkSession, path: str, columns: list[str], sep: str = "\t",
-                  header: bool = True) -> DataFrame:
-    """Read delimited text files under ``path`` as string columns.
 
-    Fields are kept as landed (padding included); an empty or missing field
-    is the empty string, not NULL.  Two columns are added: ``source_file`` (file name) and
-    ``encoding`` (``UTF-8`` or ``ISO-8859-1``, the one the file was read in).
+def _comma_fields(line: Column) -> Column:
+    """Fields of a comma-separated line; quotes can enclose commas and doubled quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("(?:[^"]++|"")*+"|[^,]*+)'), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), inner(f)).otherwise(f))
+
+
+def read_headed_text(spark: SparkSession, path: str, columns: list[str], comma: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read all files under ``path``, separated by tabs, or by commas with quotes.
+
+    Returns the rows and the rejected files.  Rows have ``columns`` as landed (NULL
+    only where a line ends early), ``source_file``, ``line_no`` (from 1, header and
+    empty lines not counted), ``encoding``, and what folder names like ``year=2020``
+    say.  Header names are compared without case and outer white space; of equal
+    ones the first counts.  Rejected files are ``source_file`` with the ``missing`` columns.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = (spark.read.option("sep", sep).option("header", header).option("encoding", LATIN1)
-           .option("quote", "").option("nullValue", "\u0000").option("mode", "PERMISSIVE")
-           .schema(schema).csv(path)
-           .withColumn("source_file", F.col("_metadata.file_name")))
-
-    def as_bytes(c: str):
-        return F.encode(F.col(c), LATIN1)
-
-    field_ok = [F.coalesce(F.is_valid_utf8(as_bytes(c).cast("string")), F.lit(True))
-                for c in columns]
-    row_ok = field_ok[0]
-    for ok in field_ok[1:]:
-        row_ok = row_ok & ok
-    verdict = raw.groupBy("source_file").agg(F.bool_and(row_ok).alias("_utf8"))
-    joined = raw.join(F.broadcast(verdict), "source_file")
-    out = [F.coalesce(F.when(F.col("_utf8"), as_bytes(c).cast("string")).otherwise(F.col(c)),
-                      F.lit("")).alias(c)
-           for c in columns]
-    return joined.select(*out, "source_file",
-                         F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit(LATIN1))
-                         .alias("encoding"))
+    fields = _comma_fields if comma else _tab_fields
+    raw = spark.read.text(path)
+    folders = [c for c in raw.columns if c != "value"]
+    lines = raw.where(F.octet_length("value") > 0).select(
+        "value", *folders, F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"))
+    splits = lines.groupBy("source_file", "_start").agg(
+        F.min(F.struct("_id", "value")).alias("_first"), F.count("*").alias("_lines"), F.bool_and(F.is_valid_utf8("value")).alias("_valid"))
+    in_file = Window.partitionBy("source_file").orderBy("_start")
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    utf8 = F.bool_and("_valid").over(whole).alias("_utf8")
+    header = F.first("_first.value").over(whole).alias("_header")
+    before = F.coalesce(F.sum("_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")
+    splits = splits.select("source_file", "_start", (before - F.col("_first._id")).alias("_shift"), before, utf8, header)
+
+    def text(line: str) -> Column:
+        return F.when(F.col("_utf8"), F.col(line)).otherwise(F.decode(F.col(line).cast("binary"), LATIN1))
+
+    names = F.transform(fields(F.replace(text("_header"), F.lit("\ufeff"), F.lit(""))), lambda name: F.lower(strip(name)))
+    splits = splits.withColumn("_names", names)
+    missing = F.array_except(F.array(*[F.lit(c.lower()) for c in columns]), F.col("_names"))
+    rejected = splits.where((F.col("_before") == 0) & (F.size(missing) > 0)).select("source_file", missing.alias("missing"))
+    rows = lines.join(splits.where(F.size(missing) == 0), ["source_file", "_start"]).withColumn("line_no", F.col("_id") + F.col("_shift"))
+    rows = rows.where("line_no > 0").withColumn("_values", fields(text("value")))
+    place = {c: F.array_position("_names", c.lower()).cast("int") - 1 for c in columns}
+    return rows.select(*[F.get("_values", place[c]).alias(c) for c in columns], *folders, "source_file", F.col("line_no").cast("int").alias("line_no"),
+                       F.when(F.col("_utf8"), "UTF-8").otherwise(LATIN1).alias("encoding")), rejected
+
+
+def load_quarterly_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load raw quarterly files, in place of the load before.
+
+    Each landed file lies in a folder ``slice_file=<name>/landed_at=<time>``.  Values
+    stay as landed; an empty one is NULL.  Rejected files are kept beside the rows
+    as ``rejected_files``."""
+    rows, rejected = read_headed_text(spark, path, NEEDED_QUARTERLY, comma=True)
+    rows = rows.select("slice_file", F.col("landed_at").cast("timestamp").alias("landed_at"), "line_no",
+                       *[F.nullif(F.col(c), F.lit("")).alias(c) for c in NEEDED_QUARTERLY])
+    root = table_dir(spark, "raw_quarterly_rows")
+    publish(spark, root, {"rows": rows, "rejected_files": rejected})
+    return read_version(spark, root, "rows")
+
+
+def load_series_text(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Load the four raw tables of county unemployment from the folders of their names
+    under ``path``, all in place of the load before.
+
+    Values lose outer white space; empty ones and ``NA`` stay text.  The result also
+    has ``rejected_files``, with the table each file was meant for."""
+    tables, rejected = {}, None
+    for name, schema in SERIES_TABLES.items():
+        columns = schema.fieldNames()
+        rows, bad = read_headed_text(spark, f"{path}/{name}", columns)
+        tables[name] = rows.select(*[F.coalesce(strip(c), F.lit("")).alias(c) for c in columns])
+        bad = bad.select(F.lit(name).alias("table_name"), "*")
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    root = table_dir(spark, "raw_series")
+    publish(spark, root, {**tables, "rejected_files": rejected})
+    return {name: read_version(spark, root, name) for name in [*tables, "rejected_files"]}
 
 
 def scan_profile(table_name: str, df: DataFrame, columns: list[str]) -> DataFrame:
