@@ -34,9 +34,9 @@ def loaded(spark: SparkSession, name: str, table: str = "rows") -> DataFrame | N
     return read_version(spark, table_dir(spark, name), table)
 
 
-def _load(spark: SparkSession, name: str, rows: DataFrame, **others: DataFrame) -> DataFrame:
+def _load(spark: SparkSession, name: str, rows: DataFrame, check=None, **others: DataFrame) -> DataFrame:
     """Replace the tables of one job together; returns ``rows`` as loaded."""
-    publish(spark, table_dir(spark, name), {"rows": rows, **others})
+    publish(spark, table_dir(spark, name), {"rows": rows, **others}, check=check)
     return loaded(spark, name)
 
 
@@ -475,6 +475,32 @@ def export_county_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_csv_text(spark, f"{out}/county_fact", fact.columns)
 
 
+def nearby_county_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Each county's monthly rate beside that of the five counties around it."""
+    from labormart.plans.county_neighbors import nearby_rates
+    return nearby_rates(county_monthly_panel(spark, base), U.county_dimension(_t(spark, base).county_gazetteer))
+
+
+def labor_summary_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard table of unemployment with subtotals at every level."""
+    from labormart.plans.labor_cube import labor_summary
+    t = _t(spark, base)
+    return _load(spark, "labor_summary_cube", labor_summary(t.labor_statistics, t.geo_staging, t.industry_staging, t.demo_staging))
+
+
+def conformed_labor_fact(spark: SparkSession, base: str) -> DataFrame:
+    """One fact of both sources with its dimensions; sector rows of unknown counties
+    are kept apart as ``unknown_counties``."""
+    from labormart.plans import conformed as C
+    landed = _t(spark, base).qcew_area_rows
+    counties = U.county_dimension(_t(spark, base).county_gazetteer).dropDuplicates(["geography_key"])
+    rows = C.conformed_rows(county_monthly_panel(spark, base), E.industry_employment_fact(landed)[0], E.county_industry_employment_fact(landed)[0],
+                            counties).checkpoint()
+    facts = rows.where("known").drop("known")
+    return _load(spark, "conformed_labor_fact", facts, check=C.check_keys, unknown_counties=rows.where("not known").drop("known"),
+                 **C.shared_dimensions(spark, facts, counties))
+
+
 def county_similarity_neighbors(spark: SparkSession, base: str) -> DataFrame:
     from labormart.plans.county_paths import similarity_neighbors
     return similarity_neighbors(county_monthly_panel(spark, base))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +47,16 @@ def current_version(spark: SparkSession, root: str) -> int:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], part: str | None = None,
-            replaced: Iterable[object] | None = None) -> int:
+            replaced: Iterable[object] | None = None, check: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
     """Write ``tables`` as the next version under ``root`` and return its number.
 
     Without ``part``, the version consists of these tables alone.  With it, rows are
     kept by the value of that column (text or whole numbers, no NULL): the parts in
     ``replaced`` (all by default) get these rows, or vanish if there are none, and
     other parts and tables stay.
+
+    ``check`` gets the tables as written, before any reader sees them; if it raises
+    an error, the version before stays.
     """
     before = _newest(spark, root)
     gone = None if replaced is None else {str(p) for p in replaced}
@@ -70,6 +73,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], part:
         written = spark.read.schema(T.StructType([T.StructField(_PART, T.StringType())])).parquet(path).distinct().collect()
         entries += [(name, row[0], folder, schema) for row in written]
         entries.append((name, None, None, schema))  # the table exists, even without rows
+    if check:
+        check({name: spark.read.schema(df.schema).parquet(f"{root}/data/{folder}/{name}").select(*df.columns) for name, df in tables.items()})
     version = (before[0]["version"] if before else 0) + 1
     marker = spark.createDataFrame([(version, *e) for e in dict.fromkeys(map(tuple, entries))], _MARKER)
     marker.coalesce(1).write.mode("append").parquet(f"{root}/versions")
