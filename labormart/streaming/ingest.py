@@ -63,8 +63,13 @@ def process_landings(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
         return
     fresh = rows.join(earliest, ["slice_file", "landed_at"], "left_semi")
     _overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/landed", "batch_id")
-    # a landing can be split over batches: it is judged with all its rows so far
-    landed = spark.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
+    # a landing can be split over batches: it is judged with all its rows so far, out
+    # of the few batches that brought any
+    batches = [batch_id]
+    if taken is not None:
+        seen = spark.read.parquet(f"{out_dir}/seen").where(F.col("batch_id") < batch_id)
+        batches += [row[0] for row in seen.join(earliest, ["slice_file", "landed_at"], "left_semi").select("batch_id").distinct().collect()]
+    landed = spark.read.parquet(f"{out_dir}/landed").where(F.col("batch_id").isin(batches))
     chosen = landed.join(earliest, ["slice_file", "landed_at"], "left_semi").select(*rows.columns)
     per_slice, judged = E.slice_fact_rows(chosen)
     judged = judged.cache()

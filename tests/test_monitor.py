@@ -4,7 +4,7 @@ checked against a brute-force count in Python."""
 import datetime as dt
 import re
 
-from labormart.streaming.monitor import daily_report
+from labormart.streaming.monitor import daily_report, process_batch, read_report
 
 UTC = dt.timezone.utc
 
@@ -58,3 +58,20 @@ def test_daily_report_matches_brute_force_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert want[1] == (dt.date(2024, 3, 2), 3, 11, 0, 2)
+
+
+def test_batches_in_any_order_give_the_whole_report(spark, tmp_path):
+    t = lambda d, h: dt.datetime(2024, 3, d, h, tzinfo=UTC)
+    batches = [
+        [("AL_2023_Q4.csv", t(5, 10)), ("AZ_2023_Q1.csv", t(6, 10)), ("AZ_2023_Q1.csv", t(6, 10))],
+        # older landings that come late: a first landing, and a newer quarter before all others
+        [("AL_2023_Q4.csv", t(2, 10)), ("AK_2024_Q1.csv", t(1, 9))],
+        [("AZ_2023_Q1.csv", t(6, 10)), ("notes.csv", t(1, 9)), ("CA_2022_Q1.csv", t(5, 23))],
+    ]
+    root, seen = str(tmp_path), []
+    for number, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "slice_file string, landed_at timestamp")
+        for _ in range(2):  # the second run of a batch changes nothing
+            process_batch(spark, df, number, root)
+        seen += [(name, at, 1) for name, at in rows]
+        assert sorted(tuple(r) for r in read_report(spark, root).collect()) == _brute_force(seen)
