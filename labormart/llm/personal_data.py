@@ -20,7 +20,7 @@ from labormart.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -43,6 +43,12 @@ HINT = re.compile(rf"[\[({{<]\s?(?:at|@|dot|\.)\s?[\])}}>]|\sdot\s|{_SPELLED}|[\
 Span = tuple[int, int, int]
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether a number of any length is 255 at most."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def _luhn(digits: str) -> bool:
     doubled = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
@@ -67,7 +73,7 @@ def find(text: str) -> list[Span]:
     spans = [(start, 0, end) for start, end in _emails(text)]
     if DIGIT.search(text):
         for m in IP.finditer(text):
-            if all(int(part) <= 255 for part in m[0].split(".")):
+            if all(map(_is_octet, m[0].split("."))):
                 spans.append((m.start(), 1, m.end()))
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 14:
@@ -132,7 +138,8 @@ def scan(docs: DataFrame) -> DataFrame:
     digest of their spans, and all spans, disguised ones (``n_disguised``) included.
 
     Offsets count code points from 0, the end is exclusive.  NULL and empty
-    texts have none.  Repeated rows and rows without id each get a row.
+    texts have none, and very long ones are scanned whole, in time that grows with
+    their length.  Repeated rows and rows without id each get a row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labormart.llm.storage import small, stored
+from labormart.llm.storage import small, stored, unused_name
 
 #: kind, pattern, pattern group with the value, its least length.  Spans that start together follow this order.
 KINDS = (
@@ -25,28 +25,43 @@ KINDS = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 MARK, OTHER = "\x01", "\x02"
+#: An even number of parts whose offsets are added up together.
+BLOCK = 128
+#: A value may lie in one of another kind: the wider kinds are masked first.
+MASKED_IN_TURN = (0, 3, 1, 2)
+
+
+def _parts(text: Column, order: int) -> Column:
+    """The text cut around the matches of one kind; every second part is a match."""
+    return F.split(F.regexp_replace(text, F.lit(KINDS[order][1]), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
 
 
 def _matches(text: Column, order: int) -> Column:
-    """Spans of one kind: the matches are marked in the text, which is then cut
-    at the marks, so that every second part is a match."""
-    kind, pattern, group, least = KINDS[order]
-    marked = F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
+    """Spans of one kind.  Offsets are added up within blocks of parts, then over
+    the blocks, so that the work doesn't grow with the square of the matches."""
+    kind, _, group, least = KINDS[order]
     none = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>")
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.length(part)
         span = F.struct(state["at"].alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"),
-                        F.regexp_extract(part, pattern, group).alias("value"))
+                        F.regexp_extract(part, KINDS[order][1], group).alias("value"))
         return F.struct(end.alias("at"), (~state["match"]).alias("match"),
                         F.when(state["match"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    def cut(marked: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), none.alias("spans"))
-        spans = F.aggregate(F.split(marked, MARK, -1), start, step, lambda state: state["spans"])
-        return F.when(F.contains(marked, F.lit(MARK)), spans).otherwise(none)
+    def spans_of(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda b: F.slice(parts, b * BLOCK + 1, BLOCK))
+        begun = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), none.alias("spans"))
+        return F.transform(blocks, lambda block: F.aggregate(block, begun, step))
 
-    found = F.transform(F.array(marked), cut)[0]
+    def shifted(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda starts, b: F.concat(starts, F.array(F.element_at(starts, -1) + b["at"])))
+        place = lambda s, by: F.struct((s["start"] + by).alias("start"), s["kind_order"], (s["end"] + by).alias("end"), s["kind"], s["value"])
+        moved = F.transform(F.array(starts), lambda at: F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda s: place(s, at[i]))))[0]
+        return F.flatten(moved)
+
+    found = F.transform(F.array(_parts(text, order)), lambda parts: F.when(
+        F.size(parts) > 1, F.transform(F.array(spans_of(parts)), shifted)[0]).otherwise(none))[0]
     return F.filter(found, lambda s: F.length(s["value"]) >= least)
 
 
@@ -85,7 +100,8 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", min
     ``n_copied`` of the spans hold a value that ``min_owners`` owners or more
     have; the other ``n_live`` look live.  ``base_sha256`` is a digest of the
     spans of the three base kinds.  Repeated rows each get a row; a text
-    without credentials has zero counts and empty spans.
+    without credentials has zero counts and empty spans.  NULL texts count as
+    empty; very long ones are searched whole.
     """
     rows = stored(_scanned(docs, repository, owner, F.monotonically_increasing_id().alias("row"), F.col("doc_id")), "credentials")
     copied = copied_values(rows, min_owners).select("value_key")
@@ -102,18 +118,30 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", min
 def mask_live(docs: DataFrame, repository: str = "doc_id", owner: str = "source", min_owners: int = 5,
               mask: str = "<secret>") -> DataFrame:
     """``docs`` with every value that looks live replaced by ``mask`` in ``text``.
-    Copied examples, and rows without credentials, stay as they are."""
+
+    Only the credential itself is replaced, not other places with the same letters.
+    Copied examples, masks set before, NULL texts and rows without credentials stay
+    as they are.  All other columns are returned unchanged, whatever their names.
+    """
     rows = stored(_scanned(docs.select(*{repository, owner, "text"}), repository, owner, F.xxhash64("text").alias("text_key"))
                   .where(F.size("value_keys") > 0), "credentials")
     copied = copied_values(rows, min_owners).select("value_key")
-    live = stored(rows.select("text_key", F.explode("value_keys").alias("value_key")).distinct()
-            .join(copied, "value_key", "left_anti").groupBy("text_key").agg(F.collect_set("value_key").alias("live_keys")), "live-credentials")
-    spans = find_candidates(docs).withColumn("text_key", F.when(F.size("candidates") > 0, F.xxhash64("text")))
+    key, live = unused_name("text_key", docs), unused_name("live_keys", docs)
+    found = stored(rows.select(F.col("text_key").alias(key), F.explode("value_keys").alias("value_key")).distinct()
+                   .join(copied, "value_key", "left_anti").groupBy(key).agg(F.collect_set("value_key").alias(live)), "live-credentials")
+
+    def masked(text: Column, order: int) -> Column:
+        _, pattern, group, least = KINDS[order]
+
+        def hidden(part: Column, at: Column) -> Column:
+            value = F.regexp_extract(part, pattern, group)
+            is_live = (at % 2 == 1) & (F.length(value) >= least) & F.array_contains(F.col(live), F.sha2(value, 256))
+            return F.when(is_live, F.concat(F.left(part, F.length(part) - F.length(value)), F.lit(mask))).otherwise(part)
 
-    def rebuilt(text: Column, live: Column, spans: Column) -> Column:
-        hide = F.filter(spans, lambda s: F.array_contains(live, F.sha2(s["value"], 256)))
-        values = F.array_sort(F.array_distinct(F.transform(hide, lambda s: F.struct((-F.length(s["value"])).alias("n"), s["value"].alias("v")))))
-        return F.aggregate(values, text, lambda t, v: F.replace(t, v["v"], F.lit(mask)))
+        return F.array_join(F.transform(_parts(text, order), hidden), "")
 
-    changed = F.when(F.col("live_keys").isNull(), F.col("text")).otherwise(rebuilt(F.col("text"), F.col("live_keys"), F.col("candidates")))
-    return spans.join(small(live), "text_key", "left").withColumn("text", changed).select(*docs.columns)
+    changed = reduce(masked, MASKED_IN_TURN, F.translate("text", MARK, OTHER))
+    # only a text with both control characters can't get its own marks back
+    changed = F.when(F.contains("text", F.lit(OTHER)), changed).otherwise(F.translate(changed, OTHER, MARK))
+    return (docs.withColumn(key, F.xxhash64("text")).join(small(found), key, "left")
+            .withColumn("text", F.when(F.col(live).isNull(), F.col("text")).otherwise(changed)).select(*docs.columns))

@@ -23,3 +23,11 @@ def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """A side of a join, sent to every executor if it was counted to have few
     (narrow) rows; otherwise both sides are shuffled."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def unused_name(name: str, df: DataFrame) -> str:
+    """``name``, with underscores after it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Sorts after every key that starts with the text before it.
 LAST = "\U0010ffff"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-RESULT = "page_id long, host string, path string, rule string, verdict string"
+RESULT = "page_id string, host string, path string, rule string, verdict string"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -33,10 +33,10 @@ def _key(host: Column) -> Column:
     return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, "[.]")), "."), F.lit(".")))
 
 
-def _cuts(urls: DataFrame, ranges: int) -> list[str]:
+def _cuts(urls: DataFrame, ranges: int, rows: int) -> list[str]:
     """Keys that cut the URLs into about ``ranges`` equal parts, from a sample of
-    50 keys for each part."""
-    sample = sorted(r[0] for r in urls.select("key").orderBy(F.xxhash64("key", "page_id")).limit(50 * ranges).collect())
+    about 50 keys for each part."""
+    sample = sorted(r[0] for r in urls.select("key").where(F.rand(7) * rows < 50 * ranges).collect())
     return sorted({sample[len(sample) * k // ranges] for k in range(1, ranges)}) if sample else []
 
 
@@ -56,7 +56,7 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((page, host, path, best[2], best[3]))
             else:
                 stack.append((key, path, host + path, verdict))
-        yield pd.DataFrame(out, columns=["page_id", "host", "path", "rule", "verdict"]).astype({"page_id": "Int64"})
+        yield pd.DataFrame(out, columns=["page_id", "host", "path", "rule", "verdict"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", urls_per_range: int = 500_000) -> DataFrame:
@@ -67,23 +67,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", urls_
     rule wins; of equally long ones that with the longer host, then ``block``.
     Where none fits, ``rule`` is NULL and the verdict is ``default``.  NULL URLs
     and those without ``://`` have an empty host and path.  Repeated rows each
-    get a row.  Other columns of ``pages`` aren't moved.
+    get a row, also those without id.  Very long URLs are judged whole.  Other
+    columns of ``pages`` aren't moved.
     """
+    rows = pages.count()
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"))
     # the hash at the end spreads the URLs of a very common host over several ranges
     urls = urls.withColumn("key", F.concat(_key(F.col("host")), F.hex(F.xxhash64("page_id", "path"))))
-    ranges = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pages.count() // urls_per_range))
-    cuts = _cuts(urls, ranges)
+    ranges = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // urls_per_range))
+    cuts = _cuts(urls, ranges, rows)
 
     @F.pandas_udf("int")
     def part_of(keys: pd.Series) -> pd.Series:
         return keys.map(lambda key: bisect_right(cuts, key))
 
-    places = urls.select(part_of("key").alias("part"), "key", F.lit(True).alias("is_url"), "page_id", "host", "path",
+    # ids travel as text: pandas would round large ones beside rows without id
+    places = urls.select(part_of("key").alias("part"), "key", F.lit(True).alias("is_url"), F.col("page_id").cast("string").alias("page_id"), "host", "path",
                          F.lit(None).cast("string").alias("verdict"))
     held = rules.withColumn("key", _key(F.col("host")))
     held = held.select(F.explode(F.sequence(part_of("key"), part_of(F.concat("key", F.lit(LAST))))).alias("part"), "key",
-                       F.lit(False).alias("is_url"), F.lit(None).cast("long").alias("page_id"), "host", "path", "verdict")
+                       F.lit(False).alias("is_url"), F.lit(None).cast("string").alias("page_id"), "host", "path", "verdict")
     return (places.unionByName(held).repartition(ranges, "part").sortWithinPartitions("part", "key", "is_url")
-            .mapInPandas(_sweep, RESULT).fillna(default, ["verdict"]))
+            .mapInPandas(_sweep, RESULT).fillna(default, ["verdict"]).withColumn("page_id", F.col("page_id").cast("long")))
