@@ -11,19 +11,19 @@ link and never lists all pairs of a group:
    Of two linked sets, the smaller has more than ``percent`` of its shingles in
    common, so a shorter start of it is enough.
 3. A shingle of few classes settles them at once: each meets the larger ones.  For
-   other shingles, each class is first compared with a few pivots.  This
-   collapses large groups of near copies with comparisons in proportion to rows.
+   other shingles, each class is first compared with a few pivots, then with others
+   of groups that it isn't in yet, as long as this still joins groups.  Large groups
+   of near copies collapse this way with comparisons in proportion to rows.
 4. Classes of different groups that still share such a shingle meet in tiles of
-   one shingle and one size band.  Parity bitmaps bound the overlap from above
-   (``|A ^ B|`` is at least the bits in which they differ), and what passes is
-   decided by intersecting the sorted sets.
+   one shingle and one size band.  Parity bitmaps, wider ones for larger sizes, bound
+   the overlap from above (``|A ^ B|`` is at least the bits in which they differ), and
+   what passes is decided by intersecting the sorted sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +32,22 @@ from pyspark.sql import functions as F
 
 from labormart.llm.components import connected_components
 from labormart.llm.frequency import most_frequent
-from labormart.llm.storage import small, stored
+from labormart.llm.storage import small, stored, unused_name
 from labormart.llm.words import mix, shingle_sets, text_slices
 
 BITMAP_WORDS = 16
-#: Width of the bitmaps in the tiles, which are repeated for every shared shingle.
-TILE_WORDS = 8
 #: Shingles among which a task counts repeated ones at a time.
 COUNTED_TOGETHER = 4_000_000
 #: Most entries of the list of repeated shingles, which goes to every task.
 REPEATED = 1 << 20
 PIVOTS = 6
+#: Pivots are tried again while they join this share of the classes that are left.
+STILL_JOINING = 0.02
 #: A shingle of up to so many classes needs no pivots and no tiles.
 FEW = 6
-#: Sets of more shingles than this also have a bitmap of 8 times the width.
-LONG = 1500
+#: Sets of more shingles than this also have a bitmap of WIDE_WORDS.
+LONG = 400
+WIDE_WORDS = 8 * BITMAP_WORDS
 
 
 def _class_key(shingles: np.ndarray) -> int:
@@ -70,8 +71,12 @@ def _measure(docs: DataFrame, width: int) -> DataFrame:
     """One row ``(doc_id, n_shingles, class_key, bits, wide)`` per text, and rows
     ``(shingle, seen)`` for shingles that several texts of a stretch have."""
     def repeated(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        shingles, seen = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-        found = {"shingle": pa.array(shingles[seen > 1].view(np.int64)), "seen": pa.array(seen[seen > 1])}
+        shingles = np.concatenate(list(sets.values()))
+        sets.clear()
+        shingles.sort()
+        same = np.diff(np.concatenate([[False], shingles[1:] == shingles[:-1], [False]]).astype(np.int8))
+        first, last = np.flatnonzero(same == 1), np.flatnonzero(same == -1)
+        found = {"shingle": pa.array(shingles[first].view(np.int64)), "seen": pa.array(last - first + 1)}
         return pa.record_batch([found.get(f.name, pa.nulls(len(found["seen"]), f.type)) for f in MEASURES], schema=MEASURES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,14 +85,15 @@ def _measure(docs: DataFrame, width: int) -> DataFrame:
         for part, sets in _sets_of(batches, width):
             keys = [_class_key(s) for s in sets]
             none = pa.nulls(len(sets), pa.int64())
-            wide = [_bitmap(s, 8 * BITMAP_WORDS) if len(s) > LONG else None for s in sets]
+            wide = [_bitmap(s, WIDE_WORDS) if len(s) > LONG else None for s in sets]
             yield pa.record_batch([part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()),
                                    pa.array(map(_bitmap, sets), BITS), pa.array(wide, BITS), none, none], schema=MEASURES)
             stretch.update(zip(keys, sets))
             size += sum(map(len, sets))
+            del sets
             if size >= COUNTED_TOGETHER:
                 yield repeated(stretch)
-                stretch, size = {}, 0
+                size = 0
         if stretch:
             yield repeated(stretch)
 
@@ -161,12 +167,23 @@ def _class_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "class_key long, shingles array<long>")
 
 
-def _may_link(percent: int, words: int = BITMAP_WORDS) -> Column:
+def _may_link(percent: int) -> Column:
     """Whether sizes and bitmaps of ``a`` and ``b`` leave a link possible."""
     low, high = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(words))
-    return (100 * low >= percent * high) & (
-        (100 + percent) * differ <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
+    limit = (100 - percent) * (F.col("a.n") + F.col("b.n"))
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS))
+    wide = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return ((100 * low >= percent * high) & ((100 + percent) * differ <= limit)
+            & (F.col("a.wide").isNull() | F.col("b.wide").isNull() | ((100 + percent) * wide <= limit)))
+
+
+def _narrowed(least: Column) -> Column:
+    """``wide`` at the width that sets of at least so many shingles need, which
+    is less than 64 bits for every 32 shingles; NULL for small ones."""
+    half = lambda words, size: F.zip_with(F.slice(words, 1, size), F.slice(words, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+    middle = half(F.col("wide"), WIDE_WORDS // 2)
+    return (F.when(least <= LONG, None).when(least <= 16 * WIDE_WORDS // 2, half(middle, WIDE_WORDS // 4))
+            .when(least <= 16 * WIDE_WORDS, middle).otherwise(F.col("wide")))
 
 
 def _linked(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -182,11 +199,10 @@ def _linked(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, per
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     mark = F.struct("class_key", "doc_id", "n", "bits", "wide")
-    differ = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     near = stored(
         pairs.withColumnsRenamed({"a": "ka", "b": "kb"}).join(marks.select(F.col("class_key").alias("ka"), mark.alias("a")), "ka")
         .join(marks.select(F.col("class_key").alias("kb"), mark.alias("b")), "kb")
-        .where(_may_link(percent) & F.coalesce((100 + percent) * differ <= (100 - percent) * (F.col("a.n") + F.col("b.n")), F.lit(True)))
+        .where(_may_link(percent))
         .select("ka", "kb", F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), "near-pairs")
     wanted = near.select(F.col("ka").alias("class_key"), F.col("a").alias("doc_id")).union(near.select("kb", "b")).distinct()
     sets = stored(_class_sets(docs.join(small(wanted), "doc_id"), width), "shingle-sets")
@@ -195,6 +211,28 @@ def _linked(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, per
     return found.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
+def _stars(shared: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each class with a few pivots of its shingle, others each turn.
+    With ``label``, only classes of different groups are paired."""
+    known = ["label"] if "label" in shared.columns else []
+    own = F.struct("n", "class_key", "early", *known)
+    chosen = [F.min_by(own, F.xxhash64("class_key", F.lit(PIVOTS * turn + i))) for i in range(PIVOTS)]
+    pivots = shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
+    low, high = F.least(own, "b"), F.greatest(own, "b")
+    pairs = shared.join(pivots, "shingle").select(low.alias("low"), high.alias("high"))
+    apart = F.col("low.label") != F.col("high.label") if known else F.col("low.class_key") != F.col("high.class_key")
+    return (pairs.where(apart & F.col("low.early") & (100 * F.col("low.n") >= percent * F.col("high.n")))
+            .select(F.col("low.class_key").alias("a"), F.col("high.class_key").alias("b")))
+
+
+def _undecided(shared: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the shingles that classes of different groups still share, with their group."""
+    labels = marks.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("class_key", F.coalesce("component", "doc_id").alias("label"))
+    labelled = shared.join(labels, "class_key")
+    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
+    return labelled.join(mixed.select("shingle"), "shingle", "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
                           common_share: float = 0.0003) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
@@ -218,53 +256,60 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     repeated = np.append(listed, np.uint64(2**64 - 1)), np.append(counts, 0)
 
     named = docs.where("doc_id is not null")
-    classes = rows.where("doc_id is not null and n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("doc_id"))
+    classes = rows.where("doc_id is not null and n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
     meetings = stored(_meetings(_prefixes(named, width, percent, repeated, common), percent), "shared-shingles")
     settled = meetings.where("not crowded").select(F.col("class_key").alias("a"), F.explode("larger").alias("b")).distinct()
     shared = meetings.where("crowded").select("shingle", "class_key", "n", "early")
     taking_part = settled.select(F.col("a").alias("class_key")).union(settled.select("b")).union(shared.select("class_key")).distinct()
-    marks = stored(rows.select("doc_id", "class_key", F.col("n_shingles").alias("n"), "bits", "wide").join(classes, ["class_key", "doc_id"])
+    marks = stored(rows.select("doc_id", "class_key", F.col("n_shingles").alias("n"), "bits", "wide").join(classes.drop("texts"), ["class_key", "doc_id"])
                    .join(taking_part, "class_key", "left_semi"), "class-bitmaps")
 
-    chosen = [F.min_by(F.struct("n", "class_key", "early"), F.xxhash64("class_key", F.lit(i))) for i in range(PIVOTS)]
-    pivots = shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
-    own = F.struct("n", "class_key", "early")
-    low, high = F.least(own, "b"), F.greatest(own, "b")
-    stars = (shared.join(pivots, "shingle").select(low.alias("low"), high.alias("high"))
-             .where((F.col("low.class_key") != F.col("high.class_key")) & F.col("low.early") & (100 * F.col("low.n") >= percent * F.col("high.n")))
-             .select(F.col("low.class_key").alias("a"), F.col("high.class_key").alias("b")))
-    groups = connected_components(_linked(settled.union(stars).distinct(), marks, named, width, percent))
-
-    folded = lambda i: reduce(Column.bitwiseXOR, [F.col("bits")[k] for k in range(i, BITMAP_WORDS, TILE_WORDS)])
-    labels = (marks.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("class_key", F.array(*map(folded, range(TILE_WORDS))).alias("bits"), F.coalesce("component", "doc_id").alias("label")))
-    labelled = stored(shared.join(labels, "class_key"), "labelled-shingles")
-    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
-    open_rows = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
-    band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
-    home = open_rows.where("early").withColumn("band", F.explode(F.array(band, band + 1))).alias("a")
-    guest = open_rows.withColumn("band", band).alias("b")
+    links = _linked(settled.unionByName(_stars(shared, 0, percent)).distinct(), marks, named, width, percent)
+    turn, groups = 0, connected_components(links)
+    while True:
+        turn += 1
+        open_rows = stored(_undecided(shared, marks, groups), "labelled-shingles")
+        joined = stored(_linked(_stars(open_rows, turn, percent).distinct(), marks, named, width, percent), "pivot-links")
+        if not joined.isEmpty():
+            groups = connected_components(joined.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        if joined.count() <= STILL_JOINING * open_rows.select("class_key").distinct().count():
+            break
+
+    step = math.log(100 / percent) + 1e-9
+    tiles = open_rows.join(marks.select("class_key", "bits", "wide"), "class_key").withColumn("band", F.floor(F.log("n") / step))
+    # a tile also has the sets of the next smaller band
+    tiles = tiles.withColumn("at", F.explode(F.when(F.col("early"), F.array("band", F.col("band") + 1)).otherwise(F.array("band"))))
+    tiles = tiles.withColumn("wide", _narrowed(F.exp((F.col("at") - 1) * step)))
+    home, guest = tiles.where("early").alias("a"), tiles.where("at = band").alias("b")
     ordered = F.struct("a.n", "a.class_key") < F.struct("b.n", "b.class_key")
-    crossing = (home.join(guest, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band"))
-                          & (F.col("a.label") != F.col("b.label")) & ordered & _may_link(percent, TILE_WORDS))
+    crossing = (home.join(guest, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.at") == F.col("b.at"))
+                          & (F.col("a.label") != F.col("b.label")) & ordered & _may_link(percent))
                 .select(F.col("a.class_key").alias("a"), F.col("b.class_key").alias("b")).distinct())
     links = _linked(crossing, marks, named, width, percent).unionByName(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links)
 
-    members = (classes.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("class_key", F.coalesce("component", "doc_id").alias("group_id")))
+    # only classes of several texts or with links need to be looked up
+    members = stored(classes.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("texts > 1 or component is not null")
+                     .select("class_key", F.coalesce("component", "doc_id").alias("group_id")), "class-groups")
     linkable = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("class_key"))
-    return (rows.withColumn("class_key", linkable).join(members, "class_key", "left")
+    return (rows.select("doc_id", "n_shingles", linkable.alias("class_key")).join(small(members), "class_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id")))
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest
-    ``doc_id``.  Rows without ``doc_id`` belong to no group and stay."""
-    groups = near_duplicate_groups(docs, **options)
-    counts = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    decided = stored(counts.where("rows > 1 or doc_id <> component_id"), "near-duplicates")
-    single = docs.join(small(decided.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(small(decided.where("doc_id = component_id").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    ``doc_id``.  Rows without ``doc_id`` belong to no group and stay.  Rows that share
+    a ``doc_id`` are told apart by their texts: of equal ones, one stays."""
+    node = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("long"), F.length("text"), "text"))
+    groups = near_duplicate_groups(docs.select(node.alias("doc_id"), "text"), **options)
+    groups = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("node")).agg(F.count("*").alias("rows"), F.min("component_id").alias("group"))
+    sizes = groups.groupBy("group").agg(F.sum("rows").alias("size")).where("size > 1")
+    members = stored(groups.join(sizes, "group").select("node", "group"), "near-duplicates")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), node.alias("node")).join(small(members), "node")
+    first = stored(ids.groupBy("group").agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.node"), "kept-duplicates")
+    kept_name = unused_name("kept", docs)
+    placed = docs.withColumn(kept_name, node)
+    single = placed.join(small(members.select(F.col("node").alias(kept_name))), kept_name, "left_anti")
+    chosen = placed.join(small(first.select(F.col("node").alias(kept_name))), kept_name, "left_semi").dropDuplicates([kept_name])
+    return single.select(*docs.columns).unionByName(chosen.select(*docs.columns))
