@@ -37,7 +37,7 @@ from labormart.llm.words import mix, shingle_sets, text_slices
 
 BITMAP_WORDS = 16
 #: Shingles among which a task counts repeated ones at a time.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 #: Most entries of the list of repeated shingles, which goes to every task.
 REPEATED = 1 << 20
 PIVOTS = 6
