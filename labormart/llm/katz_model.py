@@ -142,8 +142,8 @@ def _count(texts: DataFrame, buckets: int, vocabulary=None) -> DataFrame:
     return texts.mapInArrow(blocks, BLOCKS).groupBy("bucket").applyInArrow(merge, "key long, n long")
 
 
-def _count_rare(texts: DataFrame, vocabulary) -> DataFrame:
-    """``(before, after, n)``: how often the texts have each pair with a rare word, by the words' codes."""
+def _rare_parts(texts: DataFrame, vocabulary) -> DataFrame:
+    """``(before, after, n)``: how often stretches of text have each pair with a rare word, by the words' codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in (s for batch in batches for s in text_slices(batch, limit=STRETCH)):
             found = []
@@ -155,7 +155,7 @@ def _count_rare(texts: DataFrame, vocabulary) -> DataFrame:
             _, at, n = np.unique(keys, return_index=True, return_counts=True)
             yield pa.record_batch({"before": before[at].view(np.int64), "after": after[at].view(np.int64), "n": n})
 
-    return texts.mapInArrow(run, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "before long, after long, n long")
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -214,7 +214,7 @@ def gains(keys: np.ndarray, n: np.ndarray, priors: np.ndarray, contexts: Context
 
 
 def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs: int = 1 << 20,
-                tokens_per_bucket: int = 4_000_000) -> DataFrame:
+                tokens_per_bucket: int = 4_000_000, bytes_per_bucket: int = 32 << 20) -> DataFrame:
     """Log10 probabilities of every text of ``docs (doc_id, text, held_out)``.
 
     The model learns from the rows that aren't ``held_out`` (NULL counts as not).
@@ -222,13 +222,15 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
     token.  ``base_score`` is the add-one unigram log probability, ``score`` that of
     the backoff model; ``n_known`` counts tokens that the training part has, which
     has ``train_tokens`` in all.  Repeated rows train and are scored each for itself.
+    Very long texts are learned and scored whole.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
                        F.monotonically_increasing_id().alias("row"))
     training = docs.where("not held_out").select("text")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = stored(_count(training, partitions), "word-counts")
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counted = stored(_count(training, max(partitions, size // bytes_per_bucket)), "word-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = Vocabulary(*most_frequent(counted, vocabulary_size), total, distinct)
     vocabulary = spark.sparkContext.broadcast(frequent)
@@ -236,21 +238,28 @@ def score_texts(docs: DataFrame, vocabulary_size: int = 1 << 17, frequent_pairs:
     buckets = max(partitions, -(-total // tokens_per_bucket))
     pairs = stored(_count(training, buckets, vocabulary), "pair-counts")
     rare = counted.where(F.col("n") < int(frequent.counts.min())) if len(frequent.counts) else counted
-    rare_pairs = stored(_count_rare(training, vocabulary), "rare-pair-counts")
-    few = pairs.select("n").unionByName(rare_pairs.select("n")).where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()
-    factors, priors = discounts({r["n"]: r["pairs"] for r in few}), frequent.priors()
+    is_frequent = lambda word: F.col(word).between(0, len(frequent.words) - 1)
 
-    def with_priors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of frequent second words come from the vocabulary."""
+        counts = vocabulary.value.counts
         for batch in batches:
-            counts = vocabulary.value.counts[batch.column("after").to_numpy()]
-            yield pa.record_batch({**{c: batch.column(c) for c in ("before", "after", "n")}, "after_n": counts})
+            after, found = batch.column("after").to_numpy(), batch.column("after_n").fill_null(0).to_numpy()
+            if len(counts):
+                found = np.where((after >= 0) & (after < len(counts)), counts[np.clip(after, 0, len(counts) - 1)], found)
+            yield pa.record_batch({**{c: batch.column(c) for c in ("before", "after", "n")}, "after_n": found})
+
+    # pairs that end in a rare word are added up where its own count is; it has few
+    place = F.when(is_frequent("after"), F.xxhash64("before", "after")).otherwise(F.col("after"))
+    words = rare.select(F.col("key").alias("place"), F.col("n").alias("after_n")).repartition(buckets, "place")
+    rare_pairs = stored(
+        _rare_parts(training, vocabulary).withColumn("place", place).repartition(buckets, "place").groupBy("place", "before", "after").agg(F.sum("n").alias("n"))
+        .join(words, "place", "left").select("before", "after", "n", "after_n").mapInArrow(with_counts, "before long, after long, n long, after_n long"), "rare-pair-counts")
+    few = pairs.select("n").unionByName(rare_pairs.select("n")).where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()
+    factors, priors = discounts({r["n"]: r["pairs"] for r in few}), frequent.priors()
 
-    is_frequent = lambda word: F.col(word).between(0, len(frequent.words) - 1)
-    after_rare = rare_pairs.where(~is_frequent("after")).join(rare.select(F.col("key").alias("after"), F.col("n").alias("after_n")), "after")
-    after_frequent = rare_pairs.where(is_frequent("after")).mapInArrow(with_priors, "before long, after long, n long, after_n long")
     factor = F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]]), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
-    weighed = stored(after_rare.unionByName(after_frequent).select(
-        "before", "after", "n", (F.col("n") * factor).alias("kept"), ((F.col("after_n") + 1) / F.lit(float(frequent.mass))).alias("prior")), "rare-pairs")
+    weighed = rare_pairs.select("before", "after", "n", (F.col("n") * factor).alias("kept"), ((F.col("after_n") + 1) / F.lit(float(frequent.mass))).alias("prior"))
     contexts = weigh_contexts(pairs, weighed.where(is_frequent("before")), priors, factors)
     common, common_n = most_frequent(pairs, frequent_pairs)
     model = spark.sparkContext.broadcast((priors, contexts, factors, common, gains(common, common_n, priors, contexts, factors)))
