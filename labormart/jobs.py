@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from labormart.plans import county_reports as CR
 from labormart.plans import employment as E
 from labormart.plans import fact_reports as FR
+from labormart.plans import landing_reports as L
 from labormart.plans import sector_history as H
 from labormart.plans import sector_reports as SR
 from labormart.plans import series_reports as SE
@@ -532,3 +533,20 @@ def sector_employment_forecast(spark: SparkSession, base: str) -> DataFrame:
 def impute_suppressed_levels(spark: SparkSession, base: str) -> DataFrame:
     from labormart.plans.employment_models import impute_suppressed
     return impute_suppressed(_t(spark, base).qcew_area_rows)
+
+
+# ------------------------------------------------------- arrival of files
+def manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Announced against landed files; the counties of which nothing landed are
+    loaded beside it, as ``counties_without_files``."""
+    manifest = _t(spark, base).slice_manifest
+    report = L.manifest_reconciliation(manifest, _t(spark, base).qcew_area_rows)
+    return _load(spark, "manifest_reconciliation", report, counties_without_files=L.counties_without_files(manifest, report))
+
+
+def landing_latency(spark: SparkSession, base: str) -> DataFrame:
+    return L.landing_latency(_t(spark, base).qcew_area_rows)
+
+
+def county_fact_revision_audit(spark: SparkSession, base: str) -> DataFrame:
+    return L.rate_revisions(choose_county_series(spark, base), _t(spark, base).laus_county_releases)
