@@ -9,9 +9,12 @@ a fresh folder under the session's output root (see :mod:`labormart.session`).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labormart.plans import county_profile as CP
 from labormart.plans import county_reports as CR
 from labormart.plans import employment as E
 from labormart.plans import fact_reports as FR
@@ -20,7 +23,11 @@ from labormart.plans import sector_history as H
 from labormart.plans import sector_reports as SR
 from labormart.plans import series_reports as SE
 from labormart.plans import unemployment as U
+from labormart.plans import unemployment_signals as S
+from labormart.plans import wages as P
 from labormart.plans import warehouse as W
+from labormart.plans.geography_refresh import refresh_geography
+from labormart.plans.keyed_star import keyed_star
 from labormart.session import fresh_output_dir, table_dir
 from labormart.sources.tables import Tables
 from labormart.sources.versions import publish, read_version
@@ -550,3 +557,53 @@ def landing_latency(spark: SparkSession, base: str) -> DataFrame:
 
 def county_fact_revision_audit(spark: SparkSession, base: str) -> DataFrame:
     return L.rate_revisions(choose_county_series(spark, base), _t(spark, base).laus_county_releases)
+
+
+# ------------------------------------------- wages, profiles and signals
+def sector_wage_summary(spark: SparkSession, base: str) -> DataFrame:
+    return P.sector_wage_summary(_t(spark, base).qcew_area_rows)
+
+
+def shift_share_analysis(spark: SparkSession, base: str) -> DataFrame:
+    return CP.shift_share(E.county_industry_employment_fact(_t(spark, base).qcew_area_rows)[0])
+
+
+def county_annual_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly profile of every county from both sources."""
+    rows = _t(spark, base).qcew_area_rows
+    profile = CP.annual_profile(county_monthly_panel(spark, base), E.county_industry_employment_fact(rows)[0],
+                                P.sector_wages(rows, "county", E.COUNTY_LEVEL), U.county_dimension(_t(spark, base).county_gazetteer))
+    return _load(spark, "county_annual_profile", profile)
+
+
+def recession_signals(spark: SparkSession, base: str) -> DataFrame:
+    return S.recession_signals(state_rate_from_counties(spark, base))
+
+
+def high_unemployment_areas(spark: SparkSession, base: str) -> DataFrame:
+    return S.high_unemployment_areas(county_monthly_panel(spark, base), U.county_dimension(_t(spark, base).county_gazetteer))
+
+
+def demographic_rate_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return S.demographic_rate_gaps(_t(spark, base).labor_statistics, _t(spark, base).demo_staging)
+
+
+# ------------------------------------------------ loads that keep history
+def load_keyed_star(spark: SparkSession, base: str) -> DataFrame:
+    """Load the star with integer keys in place of the previous one, whose keys it keeps.
+    Unusable facts are loaded beside it, as ``set_aside``."""
+    tables = keyed_star(spark, *_star_inputs(spark, base), known=loaded(spark, "keyed_star", "keys"))
+    return _load(spark, "keyed_star", **tables)
+
+
+def refresh_loaded_geography(spark: SparkSession, base: str, load_date: date) -> DataFrame:
+    """Bring the loaded geography dimension up to date from the gazetteer, in place."""
+    rows = refresh_geography(loaded(spark, "geography_dimension"), _t(spark, base).county_gazetteer, load_date)
+    return _load(spark, "geography_dimension", rows)
+
+
+def refresh_geography_dimension(spark: SparkSession, base: str, load_date: date = date(2025, 1, 1)) -> DataFrame:
+    """Load the dimension anew from staging, then refresh it from the gazetteer.  Later
+    gazetteers are taken in by :func:`refresh_loaded_geography`."""
+    _load(spark, "geography_dimension", _t(spark, base).geo_staging)
+    return refresh_loaded_geography(spark, base, load_date)

@@ -106,21 +106,22 @@ def select_slices(rows: DataFrame, kind: str = "state",
 
 
 # ------------------------------------------------------------------ parsing
-def parse_rows(rows: DataFrame, level: int) -> DataFrame:
-    """Parsed columns and per-row rule flags used by the sector rules.
+def parse_rows(rows: DataFrame, level: int, also: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed columns and per-row rule flags used by the sector rules, and the
+    columns named in ``also`` as they are.
 
     Each numeric text is parsed to a decimal once; the whole-number value and
     the fractional flag are both read off that decimal."""
     decimals = rows.select(
         "slice_file", "line_no", "landed_at", "state_code", "file_year", "file_quarter",
-        "file_area", "industry_code",
+        "file_area", "industry_code", *also,
         *[number(c).alias(f"_d_{c}") for c in _NUMERIC_COLUMNS])
     frac = F.lit(False)
     for c in _NUMERIC_COLUMNS:
         frac = frac | F.coalesce(F.col(f"_d_{c}") != F.floor(f"_d_{c}"), F.lit(False))
     parsed = decimals.select(
         "slice_file", "line_no", "landed_at", "state_code", "file_year", "file_quarter",
-        "file_area",
+        "file_area", *also,
         whole_of("_d_own_code").alias("own"),
         whole_of("_d_agglvl_code").alias("level"),
         whole_of("_d_year").alias("row_year"),

@@ -123,18 +123,21 @@ def load_time() -> Column:
     return F.current_timestamp()
 
 
-def stage_geography(geo: DataFrame) -> DataFrame:
-    """Surrogate-key geography: blanks to NULL, name fallback county, state,
-    ID; code cut to 16 characters; IDs 1..n."""
-    cleaned = geo.select(
-        F.substring("geography_id", 1, 16).alias("geography_code"),
+def clean_geography(geo: DataFrame, *also: Column) -> DataFrame:
+    """Blanks to NULL, name fallback county, state, ID; code cut to 16 characters."""
+    return geo.select(
+        *also, F.substring("geography_id", 1, 16).alias("geography_code"),
         F.coalesce(blank_to_null("county_name"), blank_to_null("state_name"),
                    F.col("geography_id")).alias("geography_name"),
         blank_to_null("country").alias("country"),
         blank_to_null("state_name").alias("state"),
         blank_to_null("county_fips").alias("county_fips"),
         blank_to_null("region").alias("region"))
-    numbered = dense_number(cleaned, ["geography_code", "geography_name", "state", "county_fips"],
+
+
+def stage_geography(geo: DataFrame) -> DataFrame:
+    """Surrogate-key geography: cleaned rows with IDs 1..n."""
+    numbered = dense_number(clean_geography(geo), ["geography_code", "geography_name", "state", "county_fips"],
                             "geography_id")
     return numbered.select(F.col("geography_id").cast("int"), "geography_code", "geography_name",
                            "country", "state", "county_fips", "region",
@@ -158,8 +161,8 @@ def demographics_load_errors(staged: DataFrame) -> DataFrame:
     return staged.where(blank_to_null("age_group").isNull() | blank_to_null("gender").isNull())
 
 
-def stage_industry(ind: DataFrame, max_name: int = 128) -> tuple[DataFrame, DataFrame]:
-    """Surrogate-key industries and the quarantined rows.
+def clean_industry(ind: DataFrame, *also: Column, max_name: int = 128) -> tuple[DataFrame, DataFrame]:
+    """Cleaned industries and the quarantined rows.
 
     Rows whose name is blank or longer than ``max_name`` characters are set
     aside with a reason; the sector falls back from the sector name to the
@@ -172,10 +175,16 @@ def stage_industry(ind: DataFrame, max_name: int = 128) -> tuple[DataFrame, Data
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(
         "industry_id", "industry_name", F.col("_reason").alias("reason"))
     kept = tagged.where(F.col("_reason").isNull()).select(
-        blank_to_null("naics_code").alias("naics_code"),
+        *also, blank_to_null("naics_code").alias("naics_code"),
         F.col("industry_name"),
         F.coalesce(blank_to_null("industry_sector"), blank_to_null("supersector_code"),
                    blank_to_null("sector_code")).alias("sector"))
+    return kept, quarantine
+
+
+def stage_industry(ind: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Surrogate-key industries with IDs 1..n, and the quarantined rows."""
+    kept, quarantine = clean_industry(ind)
     numbered = dense_number(kept, ["industry_name", "naics_code", "sector"], "industry_id")
     dim = numbered.select(F.col("industry_id").cast("int"), "naics_code", "industry_name",
                           "sector", load_time().alias("created_date"))
