@@ -149,63 +149,91 @@ def county_cells(rows: DataFrame) -> DataFrame:
 
 
 IMPUTED_SCHEMA = ("slice_file string, file_area string, industry_code string, own bigint, "
-                  "slot int, level bigint, imputed boolean, rounds int")
+                  "slot int, level bigint, imputed boolean, gap long")
+
+
+def _whole_levels(levels: np.ndarray, total: float) -> np.ndarray:
+    """Levels rounded so that they still add up to ``total``: the largest fractions go up."""
+    whole = np.floor(levels + 1e-9)
+    whole[np.argsort(whole - levels, kind="stable")[:int(round(total - whole.sum()))]] += 1
+    return whole
+
+
+def fit_margins(cells: int, owners: list[tuple[np.ndarray, float]], sectors: list[tuple[np.ndarray, float]],
+                max_iter: int, tolerance: float) -> np.ndarray:
+    """Whole levels of ``cells`` open cells that add up to the remainders of their margins.
+
+    A margin is the places of its cells and what they have to share.  Scaling starts
+    from equal cells and ends with the ownerships, which are met exactly unless all of
+    their cells had to be 0 for a sector.  Cells without a margin are NaN."""
+    estimate = np.ones(cells)
+    for _ in range(max_iter):
+        before = estimate.copy()
+        for members, rest in sectors + owners:
+            total = estimate[members].sum()
+            if total > 0:
+                estimate[members] *= rest / total
+        # margins that contradict one another settle too, but aren't met
+        if np.abs(estimate - before).max(initial=0) <= tolerance:
+            break
+    whole, bound = np.round(estimate), np.zeros(cells, bool)
+    for members, rest in sectors + owners:
+        bound[members] = True
+    for members, rest in owners:
+        if estimate[members].sum() > 0:
+            whole[members] = _whole_levels(estimate[members], rest)
+    return np.where(bound, whole, np.nan)
 
 
 def _fit_group(max_iter: int, tolerance: float):
-    """Iterative proportional fitting of one county file and month slot."""
+    """Fill the open cells of one county file and month slot."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         is_cell = (pdf["level"] == COUNTY_LEVEL) & pdf["own"].isin([1, 2, 3, 5])
-        cells = pdf[is_cell].drop_duplicates(["industry_code", "own"]).reset_index(drop=True)
-        own_tot = (pdf[(pdf["level"] == COUNTY_LEVEL - 3) & ~pdf["suppressed"]]
-                   .groupby("own")["value"].max())
-        sec_tot = (pdf[(pdf["level"] == COUNTY_LEVEL) & (pdf["own"] == 0) & ~pdf["suppressed"]]
-                   .groupby("industry_code")["value"].max())
-        open_ = cells["suppressed"].to_numpy()
-        known = np.where(open_, 0.0, cells["value"].fillna(0.0).to_numpy())
-        est = np.zeros(len(cells))
-        margins = []
-        for col, totals in (("own", own_tot), ("industry_code", sec_tot)):
-            for key, total in totals.items():
-                members = (cells[col] == key).to_numpy()
-                rem = max(float(total) - known[members].sum(), 0.0)
-                if (members & open_).any():
-                    margins.append((members & open_, rem))
-        for members, rem in margins[:len(own_tot)]:
-            est[members] = rem / members.sum()
-        rounds = 0
-        for rounds in range(1, max_iter + 1):
-            for members, rem in margins:
-                total = est[members].sum()
-                if total > 1e-9:
-                    est[members] *= rem / total
-            worst = max([abs(est[m].sum() - r) for m, r in margins if est[m].sum() > 1e-9],
-                        default=0.0)
-            if worst <= tolerance:
-                break
-        level = np.where(open_, np.round(est), cells["value"].to_numpy())
+        cells = pdf[is_cell].sort_values(["industry_code", "own", "value"]).drop_duplicates(["industry_code", "own"]).reset_index(drop=True)
+        published = pdf[~pdf["suppressed"] & pdf["value"].notna()]
+        totals = {"own": published[published["level"] == COUNTY_LEVEL - 3].groupby("own")["value"].max(),
+                  "industry_code": published[(published["level"] == COUNTY_LEVEL) & (published["own"] == 0)].groupby("industry_code")["value"].max()}
+        suppressed = cells["suppressed"].to_numpy(bool)
+        level = cells["value"].to_numpy(float, copy=True)
+        known, place = np.where(suppressed, 0.0, np.nan_to_num(level)), np.cumsum(suppressed) - 1
+        margins: dict[str, list[tuple[np.ndarray, float]]] = {"own": [], "industry_code": []}
+        for column, found in totals.items():
+            for key, total in found.items():
+                members = (cells[column] == key).to_numpy()
+                if (members & suppressed).any():
+                    margins[column].append((place[members & suppressed], max(total - known[members].sum(), 0.0)))
+        filled = fit_margins(int(suppressed.sum()), margins["own"], margins["industry_code"], max_iter, tolerance)
+        gaps = np.zeros(len(filled))
+        for members, rest in margins["own"] + margins["industry_code"]:
+            gaps[members] = np.maximum(gaps[members], abs(filled[members].sum() - rest))
+        level[suppressed] = filled
+        gap = np.zeros(len(cells))
+        gap[suppressed] = gaps
         return pd.DataFrame({
             "slice_file": cells["slice_file"], "file_area": cells["file_area"],
             "industry_code": cells["industry_code"], "own": cells["own"].astype("int64"),
             "slot": cells["slot"].astype("int32"), "level": pd.array(level, dtype="Int64"),
-            "imputed": open_, "rounds": np.int32(rounds)})
+            "imputed": suppressed & ~np.isnan(level), "gap": gap.round().astype("int64")})
     return fit
 
 
-def impute_suppressed(rows: DataFrame, max_iter: int = 25, tolerance: float = 0.5) -> DataFrame:
+def impute_suppressed(rows: DataFrame, max_iter: int = 1000, tolerance: float = 1e-3) -> DataFrame:
     """Suppressed county sector levels filled by iterative proportional fitting.
 
     Cells are county sector rows by ownership (1, 2, 3, 5).  Margins: the
     county's total for the ownership (level 71) and, where published, the
     sector's all-ownership total (level 74, ownership 0).  Suppressed cells
-    start as an equal split of what the published cells leave of their
-    ownership margin, then are rescaled alternately to each margin's
-    remainder until every margin is within ``tolerance`` or ``max_iter``
-    rounds have run.  Each county file and month slot is one small, fixed-
-    size problem (its sectors by ownerships), so the fitting runs per group
-    with ``applyInPandas`` while Spark spreads the groups over the cluster.
-    Returns every sector cell with ``level`` (imputed where suppressed),
-    ``imputed`` and ``rounds``.
+    start equal, then are rescaled alternately to what the published cells
+    leave of each margin, until they change by no more than ``tolerance``.
+    Each county file and month slot is one small, fixed-size problem (its
+    sectors by ownerships), so the fitting runs per group with
+    ``applyInPandas`` while Spark spreads the groups over the cluster.
+
+    Returns every sector cell with its ``level`` and whether that is
+    ``imputed``.  ``gap`` says by how many jobs a total that the cell belongs to
+    is missed: by a few where whole numbers can't meet both totals, by more where the
+    published totals contradict one another.  A suppressed cell without any
+    published total stays NULL.
     """
     cells = county_cells(rows).where(F.col("level").isin(COUNTY_LEVEL, COUNTY_LEVEL - 3))
     return cells.groupBy("slice_file", "slot").applyInPandas(_fit_group(max_iter, tolerance),
