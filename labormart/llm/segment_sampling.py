@@ -55,7 +55,7 @@ class Trie:
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         self.weights = weights
         self.byte = np.zeros(256, np.int64)
-        children: dict[tuple[int, int], int] = {}
+        children: dict[int, int] = {}  # by node * 256 + byte
         ends: dict[int, int] = {}
         for i, piece in enumerate(pieces):
             if len(piece) == 1 and weights[i] == weights.min():
@@ -63,14 +63,24 @@ class Trie:
                 continue
             node = 0
             for byte in piece:
-                node = children.setdefault((node, byte), len(children) + 1)
+                node = children.setdefault(node * 256 + byte, len(children) + 1)
             if piece:
                 ends[node] = i
-        self.child = np.zeros((len(children) + 1, 256), np.int32)
-        for (node, byte), new in children.items():
-            self.child[node, byte] = new
-        self.piece = np.full(len(children) + 1, -1, np.int32)
-        self.piece[list(ends)] = list(ends.values())
+        edges = np.fromiter(children, np.int64, len(children))
+        # nodes that go on come first, so that only they need a row, and one empty row serves the rest
+        inner = np.unique(np.append(edges >> 8, 0))
+        place = np.argsort(np.argsort(~np.isin(np.arange(len(edges) + 1), inner), kind="stable"))
+        used = np.unique(edges & 255)
+        self.column = np.full(256, len(used), np.int16)
+        self.column[used] = np.arange(len(used))
+        self.child = np.zeros((len(inner) + 1, len(used) + 1), np.int32)
+        self.child[place[edges >> 8], self.column[edges & 255]] = place[1:]
+        self.piece = np.full(len(edges) + 1, -1, np.int32)
+        self.piece[place[list(ends)]] = list(ends.values())
+
+    def next(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The nodes that one more byte leads to; 0 where no piece goes on."""
+        return self.child[np.minimum(nodes, len(self.child) - 1), self.column[data]]
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +107,7 @@ class Lattice:
         whole[heads] = width
         edges = []
         while len(at):
-            state = trie.child[state, data[at + depth]]
+            state = trie.next(state, data[at + depth])
             depth += 1
             full = trie.piece[state] >= 0
             edges.append((at[full], np.full(full.sum(), depth), trie.piece[state[full]]))
@@ -300,7 +310,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, weights = vocabulary.value
         trie, table = _trie(tuple(pieces), tuple(weights)), np.array(pieces, object)
-        for part in (p for batch in batches for p in text_slices(batch, limit=2 << 20)):
+        for part in (p for batch in batches for p in text_slices(batch, limit=1 << 18)):
             texts = [(b" " + t.encode()) if t else b"" for t in part.column("text").to_pylist()]
             found = [CHUNK.findall(t) for t in texts]
             size = np.fromiter(map(len, found), np.int64, len(found))
