@@ -145,37 +145,41 @@ def trend_clusters(monthly: DataFrame, k: int = 5, seed: int = 42, max_iter: int
                          "cluster_size", "months_observed", "mean_rate")
 
 
-def _lagged(monthly: DataFrame) -> DataFrame:
-    rates = monthly.where(F.col("unemployment_rate").isNotNull()).select(
-        "geography_key", "date_id", F.col("unemployment_rate").alias("rate"))
-    lag = [rates.select("geography_key", (F.col("date_id") + 100 * years).alias("date_id"),
-                        F.col("rate").alias(f"lag{12 * years}")) for years in (1, 2)]
-    keys = rates.select("geography_key", "date_id").unionByName(
-        rates.select("geography_key", (F.col("date_id") + 100).alias("date_id"))).distinct()
-    out = keys.join(rates, ["geography_key", "date_id"], "left")
-    for df in lag:
-        out = out.join(df, ["geography_key", "date_id"], "left")
-    return out
+def _lagged(months: DataFrame, rates: DataFrame) -> DataFrame:
+    """``months`` with the ``rate`` of each and of the same month one and two years earlier."""
+    for years, name in ((0, "rate"), (1, "lag12"), (2, "lag24")):
+        earlier = rates.select("geography_key", (F.col("date_id") + 100 * years).alias("date_id"), F.col("rate").alias(name))
+        months = months.join(earlier, ["geography_key", "date_id"], "left")
+    return months
 
 
 def forecast_rates(monthly: DataFrame, forecast_year: int = 2024, train_from: int = 2021) -> DataFrame:
-    """Forecast each county's monthly rate for ``forecast_year`` from the
+    """Forecast each county's rate in every month of ``forecast_year`` from the
     same month one and two years earlier, with a linear model fitted on the
     years from ``train_from`` up to the year before.  Returns
-    ``geography_key, date_id, forecast_rate, actual_rate, abs_error``."""
-    data = _lagged(monthly)
-    year = (F.col("date_id") / 100).cast("int")
-    usable = data.where(F.col("lag12").isNotNull() & F.col("lag24").isNotNull())
-    assembler = VectorAssembler(inputCols=["lag12", "lag24"], outputCol="features")
-    train = assembler.transform(usable.where(year.between(train_from, forecast_year - 1)
-                                             & F.col("rate").isNotNull()))
-    target = assembler.transform(usable.where(year == forecast_year))
-    if train.limit(1).count() == 0:
-        return target.select("geography_key", "date_id", F.col("lag12").alias("forecast_rate"),
-                             F.col("rate").alias("actual_rate"),
-                             F.abs(F.col("lag12") - F.col("rate")).alias("abs_error"))
-    model = LinearRegression(featuresCol="features", labelCol="rate", regParam=0.0).fit(train)
-    pred = model.transform(target)
-    return pred.select("geography_key", "date_id", F.col("prediction").alias("forecast_rate"),
-                       F.col("rate").alias("actual_rate"),
-                       F.abs(F.col("prediction") - F.col("rate")).alias("abs_error"))
+    ``geography_key, date_id, forecast_rate, actual_rate, abs_error, basis``.
+
+    ``basis`` says what a forecast rests on: ``two years``, ``one year`` (which
+    then stands for both), ``county mean`` of all earlier months where neither
+    year has the month, or ``no history`` (no forecast)."""
+    rates = monthly.where(F.col("unemployment_rate").isNotNull()).select(
+        "geography_key", "date_id", F.col("unemployment_rate").alias("rate")).distinct()
+    past = F.col("date_id") < forecast_year * 100
+    usual = rates.groupBy("geography_key").agg(F.avg(F.when(past, F.col("rate"))).alias("usual"))
+    ahead = usual.withColumn("date_id", F.explode(F.sequence(F.lit(forecast_year * 100 + 1), F.lit(forecast_year * 100 + 12))))
+    basis = (F.when(F.col("lag12").isNotNull() & F.col("lag24").isNotNull(), "two years")
+             .when(F.coalesce("lag12", "lag24").isNotNull(), "one year")
+             .when(F.col("usual").isNotNull(), "county mean").otherwise("no history"))
+    target = _lagged(ahead, rates).withColumn("basis", basis).withColumns(
+        {"lag12": F.coalesce("lag12", "lag24", "usual"), "lag24": F.coalesce("lag24", "lag12", "usual")})
+    learned = rates.where(past & (F.col("date_id") >= train_from * 100)).select("geography_key", "date_id")
+    assembler = VectorAssembler(inputCols=["lag12", "lag24"], outputCol="features", handleInvalid="keep")
+    train = assembler.transform(_lagged(learned, rates).dropna(subset=["lag12", "lag24"]))
+    if train.isEmpty():
+        scored = target.withColumn("prediction", F.col("lag12"))
+    else:
+        model = LinearRegression(featuresCol="features", labelCol="rate", regParam=0.0).fit(train)
+        scored = model.transform(assembler.transform(target))
+    forecast = F.when(F.col("basis") != "no history", F.col("prediction"))
+    return scored.select("geography_key", "date_id", forecast.alias("forecast_rate"), F.col("rate").alias("actual_rate"),
+                         F.abs(forecast - F.col("rate")).alias("abs_error"), "basis")
