@@ -17,6 +17,8 @@ month, each bounded by the number of sectors and ownerships.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -152,69 +154,111 @@ IMPUTED_SCHEMA = ("slice_file string, file_area string, industry_code string, ow
                   "slot int, level bigint, imputed boolean, gap long")
 
 
-def _whole_levels(levels: np.ndarray, total: float) -> np.ndarray:
-    """Levels rounded so that they still add up to ``total``: the largest fractions go up."""
+Margins = list[tuple[np.ndarray, float]]
+
+
+def _by_size(margins: Margins) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Margins of as many cells each as one table of their cells' places, with what they share."""
+    found: dict[int, Margins] = {}
+    for members, rest in margins:
+        found.setdefault(len(members), []).append((members, rest))
+    return [(np.array([m for m, _ in same]), np.array([rest for _, rest in same], float)) for same in found.values()]
+
+
+def _whole_levels(levels: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Rows of levels rounded so that each still adds up to its total: the largest fractions go up."""
     whole = np.floor(levels + 1e-9)
-    whole[np.argsort(whole - levels, kind="stable")[:int(round(total - whole.sum()))]] += 1
-    return whole
+    rank = np.argsort(np.argsort(whole - levels, axis=1, kind="stable"), axis=1, kind="stable")
+    return whole + (rank < np.round(totals - whole.sum(axis=1))[:, None])
 
 
-def fit_margins(cells: int, owners: list[tuple[np.ndarray, float]], sectors: list[tuple[np.ndarray, float]],
-                max_iter: int, tolerance: float) -> np.ndarray:
+def fit_margins(cells: int, owners: Margins, sectors: Margins, max_iter: int, tolerance: float, problem: np.ndarray | None = None) -> np.ndarray:
     """Whole levels of ``cells`` open cells that add up to the remainders of their margins.
 
     A margin is the places of its cells and what they have to share.  Scaling starts
     from equal cells and ends with the ownerships, which are met exactly unless all of
-    their cells had to be 0 for a sector.  Cells without a margin are NaN."""
-    estimate = np.ones(cells)
+    their cells had to be 0 for a sector.  Cells without a margin are NaN.
+
+    ``problem`` numbers the separate problems that cells belong to (all are one by
+    default).  They are scaled together, each until its own cells settle."""
+    problem = np.zeros(cells, int) if problem is None else problem
+    estimate, unsettled = np.ones(cells), np.ones(problem.max(initial=-1) + 1, bool)
+    every = [*_by_size(sectors), *_by_size(owners)]
+    left, moving = every, np.arange(cells)
     for _ in range(max_iter):
-        before = estimate.copy()
-        for members, rest in sectors + owners:
-            total = estimate[members].sum()
-            if total > 0:
-                estimate[members] *= rest / total
+        before = estimate[moving]
+        for members, rest in left:
+            total = estimate[members].sum(axis=1)
+            estimate[members] *= np.divide(rest, total, out=np.ones(len(rest)), where=total > 0)[:, None]
         # margins that contradict one another settle too, but aren't met
-        if np.abs(estimate - before).max(initial=0) <= tolerance:
+        still = np.zeros(len(unsettled), bool)
+        still[problem[moving][np.abs(estimate[moving] - before) > tolerance]] = True
+        if not still.any():
             break
+        if (still != unsettled).any():
+            kept = [(members, rest, still[problem[members[:, 0]]]) for members, rest in left]
+            left = [(members[on], rest[on]) for members, rest, on in kept if on.any()]
+            moving, unsettled = moving[still[problem[moving]]], still
     whole, bound = np.round(estimate), np.zeros(cells, bool)
-    for members, rest in sectors + owners:
+    for members, _ in every:
         bound[members] = True
-    for members, rest in owners:
-        if estimate[members].sum() > 0:
-            whole[members] = _whole_levels(estimate[members], rest)
+    for members, rest in _by_size(owners):
+        levels = estimate[members]
+        some = levels.sum(axis=1) > 0
+        whole[members[some]] = _whole_levels(levels[some], rest[some])
     return np.where(bound, whole, np.nan)
 
 
-def _fit_group(max_iter: int, tolerance: float):
-    """Fill the open cells of one county file and month slot."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_cell = (pdf["level"] == COUNTY_LEVEL) & pdf["own"].isin([1, 2, 3, 5])
-        cells = pdf[is_cell].sort_values(["industry_code", "own", "value"]).drop_duplicates(["industry_code", "own"]).reset_index(drop=True)
-        published = pdf[~pdf["suppressed"] & pdf["value"].notna()]
-        totals = {"own": published[published["level"] == COUNTY_LEVEL - 3].groupby("own")["value"].max(),
-                  "industry_code": published[(published["level"] == COUNTY_LEVEL) & (published["own"] == 0)].groupby("industry_code")["value"].max()}
-        suppressed = cells["suppressed"].to_numpy(bool)
-        level = cells["value"].to_numpy(float, copy=True)
-        known, place = np.where(suppressed, 0.0, np.nan_to_num(level)), np.cumsum(suppressed) - 1
-        margins: dict[str, list[tuple[np.ndarray, float]]] = {"own": [], "industry_code": []}
-        for column, found in totals.items():
-            for key, total in found.items():
-                members = (cells[column] == key).to_numpy()
-                if (members & suppressed).any():
-                    margins[column].append((place[members & suppressed], max(total - known[members].sum(), 0.0)))
-        filled = fit_margins(int(suppressed.sum()), margins["own"], margins["industry_code"], max_iter, tolerance)
-        gaps = np.zeros(len(filled))
-        for members, rest in margins["own"] + margins["industry_code"]:
-            gaps[members] = np.maximum(gaps[members], abs(filled[members].sum() - rest))
-        level[suppressed] = filled
-        gap = np.zeros(len(cells))
-        gap[suppressed] = gaps
-        return pd.DataFrame({
-            "slice_file": cells["slice_file"], "file_area": cells["file_area"],
-            "industry_code": cells["industry_code"], "own": cells["own"].astype("int64"),
-            "slot": cells["slot"].astype("int32"), "level": pd.array(level, dtype="Int64"),
-            "imputed": suppressed & ~np.isnan(level), "gap": gap.round().astype("int64")})
-    return fit
+def _fill(pdf: pd.DataFrame, max_iter: int, tolerance: float) -> pd.DataFrame:
+    """Fill the open cells of whole county files and month slots."""
+    pdf = pdf.assign(problem=pdf.groupby(["slice_file", "slot"], sort=False, dropna=False).ngroup())
+    sector = pdf["level"] == COUNTY_LEVEL
+    cells = pdf[sector & pdf["own"].isin([1, 2, 3, 5])].sort_values(["problem", "industry_code", "own", "value"])
+    cells = cells.drop_duplicates(["problem", "industry_code", "own"]).reset_index(drop=True)
+    published = pdf[~pdf["suppressed"] & pdf["value"].notna()]
+    totals = {"own": published[published["level"] == COUNTY_LEVEL - 3], "industry_code": published[(published["level"] == COUNTY_LEVEL) & (published["own"] == 0)]}
+    suppressed = cells["suppressed"].to_numpy(bool)
+    level = cells["value"].to_numpy(float, copy=True)
+    cells["known"], cells["place"] = np.where(suppressed, 0.0, np.nan_to_num(level)), np.cumsum(suppressed) - 1
+    margins: dict[str, Margins] = {}
+    for column, found in totals.items():
+        key = ["problem", column]
+        total = found.groupby(key)["value"].max()
+        rest = (total - cells.groupby(key)["known"].sum().reindex(total.index)).clip(lower=0.0)
+        places = cells[suppressed].groupby(key)["place"].agg(list)
+        both = pd.concat([places, rest], axis=1, join="inner", keys=["place", "rest"])
+        margins[column] = list(zip(both["place"], both["rest"]))
+    filled = fit_margins(int(suppressed.sum()), margins["own"], margins["industry_code"], max_iter, tolerance, cells["problem"].to_numpy()[suppressed])
+    gaps = np.zeros(len(filled))
+    for members, rest in _by_size(margins["own"]) + _by_size(margins["industry_code"]):
+        gaps[members] = np.maximum(gaps[members], np.abs(filled[members].sum(axis=1) - rest)[:, None])
+    level[suppressed] = filled
+    gap = np.zeros(len(cells))
+    gap[suppressed] = gaps
+    return pd.DataFrame({
+        "slice_file": cells["slice_file"], "file_area": cells["file_area"],
+        "industry_code": cells["industry_code"], "own": cells["own"].astype("int64"),
+        "slot": cells["slot"].astype("int32"), "level": pd.array(level, dtype="Int64"),
+        "imputed": suppressed & ~np.isnan(level), "gap": gap.round().astype("int64")})
+
+
+def _fill_files(max_iter: int, tolerance: float, rows_together: int = 50_000):
+    """Fill rows that come file by file, some whole files at a time."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= rows_together:
+                rows = pd.concat(waiting, ignore_index=True)
+                # the last file may go on in the next batch
+                last = (rows["slice_file"] == rows["slice_file"].iloc[-1]).to_numpy()
+                if not last.all():
+                    yield _fill(rows[~last], max_iter, tolerance)
+                waiting, size = [rows[last]], int(last.sum())
+        if size:
+            yield _fill(pd.concat(waiting, ignore_index=True), max_iter, tolerance)
+    return run
 
 
 def impute_suppressed(rows: DataFrame, max_iter: int = 1000, tolerance: float = 1e-3) -> DataFrame:
@@ -226,8 +270,8 @@ def impute_suppressed(rows: DataFrame, max_iter: int = 1000, tolerance: float =
     start equal, then are rescaled alternately to what the published cells
     leave of each margin, until they change by no more than ``tolerance``.
     Each county file and month slot is one small, fixed-size problem (its
-    sectors by ownerships), so the fitting runs per group with
-    ``applyInPandas`` while Spark spreads the groups over the cluster.
+    sectors by ownerships).  Spark spreads the files over the cluster, and a
+    task fits the problems of many files together.
 
     Returns every sector cell with its ``level`` and whether that is
     ``imputed``.  ``gap`` says by how many jobs a total that the cell belongs to
@@ -236,5 +280,5 @@ def impute_suppressed(rows: DataFrame, max_iter: int = 1000, tolerance: float =
     published total stays NULL.
     """
     cells = county_cells(rows).where(F.col("level").isin(COUNTY_LEVEL, COUNTY_LEVEL - 3))
-    return cells.groupBy("slice_file", "slot").applyInPandas(_fit_group(max_iter, tolerance),
-                                                              IMPUTED_SCHEMA)
+    by_file = cells.repartition("slice_file").sortWithinPartitions("slice_file")
+    return by_file.mapInPandas(_fill_files(max_iter, tolerance), IMPUTED_SCHEMA)

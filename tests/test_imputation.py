@@ -3,9 +3,10 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 
 from labormart import jobs
-from labormart.plans.employment_models import fit_margins, impute_suppressed
+from labormart.plans.employment_models import _fill_files, fit_margins, impute_suppressed
 from labormart.sources.tables import QCEW_ROWS
 
 
@@ -47,6 +48,32 @@ def test_margins_of_a_known_table_are_met():
         assert np.abs(got.sum(axis=0) - table.sum(axis=0)).max() <= 4 and (got >= 0).all()
 
 
+def test_problems_fitted_together_give_what_each_gives_alone():
+    rng = np.random.default_rng(6)
+    alone, owners, sectors = [], [], []
+    for problem in range(40):
+        # totals of every other problem contradict one another
+        table = rng.integers(0, 300, (3, 9)).astype(float)
+        places = np.arange(27).reshape(3, 9)
+        own = [(places[i], table[i].sum() + 50 * (problem % 2)) for i in range(3)]
+        sector = [(places[:, j], table[:, j].sum()) for j in range(9)]
+        alone.append(fit_margins(27, own, sector, 200, 1e-3))
+        owners += [(p + 27 * problem, rest) for p, rest in own]
+        sectors += [(p + 27 * problem, rest) for p, rest in sector]
+    together = fit_margins(27 * 40, owners, sectors, 200, 1e-3, np.repeat(np.arange(40), 27))
+    assert (together == np.concatenate(alone)).all()
+
+
+def test_files_that_batches_cut_in_two_are_filled_whole():
+    own = {"file_area": "39001", "slot": 1, "value": 0.0}
+    rows = [{**own, "slice_file": f"{n}.csv", **row} for n in range(5) for row in (
+        {"industry_code": "10", "own": 5, "level": 71, "suppressed": False, "value": 90.0 + n},
+        {"industry_code": "11", "own": 5, "level": 74, "suppressed": True}, {"industry_code": "22", "own": 5, "level": 74, "suppressed": True})]
+    batches = (pd.DataFrame(rows[i:i + 4]) for i in range(0, len(rows), 4))
+    filled = pd.concat(_fill_files(1000, 1e-3, rows_together=4)(batches))
+    assert filled.groupby("slice_file")["level"].sum().tolist() == [90, 91, 92, 93, 94] and len(filled) == 10
+
+
 def test_every_sector_cell_is_returned(spark, data_dir):
     got = jobs.impute_suppressed_levels(spark, str(data_dir / "odd"))
     assert got.groupBy("slice_file", "industry_code", "own", "slot").count().where("count > 1").count() == 0
