@@ -162,8 +162,9 @@ def forecast_rates(monthly: DataFrame, forecast_year: int = 2024, train_from: in
     ``basis`` says what a forecast rests on: ``two years``, ``one year`` (which
     then stands for both), ``county mean`` of all earlier months where neither
     year has the month, or ``no history`` (no forecast)."""
+    # used many times below: kept, so that ``monthly`` and its joins are worked out once
     rates = monthly.where(F.col("unemployment_rate").isNotNull()).select(
-        "geography_key", "date_id", F.col("unemployment_rate").alias("rate")).distinct()
+        "geography_key", "date_id", F.col("unemployment_rate").alias("rate")).distinct().checkpoint(eager=True)
     past = F.col("date_id") < forecast_year * 100
     usual = rates.groupBy("geography_key").agg(F.avg(F.when(past, F.col("rate"))).alias("usual"))
     ahead = usual.withColumn("date_id", F.explode(F.sequence(F.lit(forecast_year * 100 + 1), F.lit(forecast_year * 100 + 12))))

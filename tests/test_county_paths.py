@@ -28,3 +28,10 @@ def test_every_county_gets_a_forecast_or_a_reason(spark):
     assert all((r["forecast_rate"] is None) == (r["basis"] == "no history") for r in rows.values())
     assert all(r["abs_error"] < 1e-6 for (county, _), r in rows.items() if county == "full")
     assert len({r["forecast_rate"] for (county, _), r in rows.items() if county == "old"}) == 1
+
+
+def test_forecasts_work_out_the_monthly_rates_once(spark):
+    rates = [("a", year * 100 + month, float(month)) for year in range(2019, 2025) for month in range(1, 13)]
+    monthly = spark.createDataFrame(rates, "geography_key string, date_id int, unemployment_rate double").where("geography_key <> 'left out'")
+    found = forecast_rates(monthly)
+    assert "left out" not in found._jdf.queryExecution().toString() and found.count() == 12
