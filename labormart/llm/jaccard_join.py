@@ -217,12 +217,15 @@ def _stars(shared: DataFrame, turn: int, percent: int) -> DataFrame:
     known = ["label"] if "label" in shared.columns else []
     own = F.struct("n", "class_key", "early", *known)
     chosen = [F.min_by(own, F.xxhash64("class_key", F.lit(PIVOTS * turn + i))) for i in range(PIVOTS)]
-    pivots = shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
-    low, high = F.least(own, "b"), F.greatest(own, "b")
-    pairs = shared.join(pivots, "shingle").select(low.alias("low"), high.alias("high"))
-    apart = F.col("low.label") != F.col("high.label") if known else F.col("low.class_key") != F.col("high.class_key")
-    return (pairs.where(apart & F.col("low.early") & (100 * F.col("low.n") >= percent * F.col("high.n")))
-            .select(F.col("low.class_key").alias("a"), F.col("high.class_key").alias("b")))
+    pivots = (shared.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
+              .select("shingle", *(F.col(f"b.{c}").alias(f"pivot_{c}") for c in ("n", "class_key", "early", *known))))
+    # plain columns: comparing whole structs makes code that takes hundreds of MB to compile
+    n, key, pivot_n, pivot_key = map(F.col, ("n", "class_key", "pivot_n", "pivot_class_key"))
+    first = (n < pivot_n) | ((n == pivot_n) & (key < pivot_key))
+    apart = F.col("label") != F.col("pivot_label") if known else key != pivot_key
+    may_link = F.when(first, F.col("early") & (100 * n >= percent * pivot_n)).otherwise(F.col("pivot_early") & (100 * pivot_n >= percent * n))
+    return (shared.join(pivots, "shingle").where(apart & may_link)
+            .select(F.when(first, key).otherwise(pivot_key).alias("a"), F.when(first, pivot_key).otherwise(key).alias("b")))
 
 
 def _undecided(shared: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
